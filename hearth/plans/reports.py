@@ -100,10 +100,10 @@ long AS (
   SELECT 'population', population FROM current_houses UNION ALL
   SELECT 'ave_occup', ave_occup FROM current_houses)
 SELECT feature, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
-       count(*) FILTER (WHERE isnan(v)) AS nans,
-       avg(v) FILTER (WHERE NOT isnan(v)) AS mean,
-       stddev_pop(v) FILTER (WHERE NOT isnan(v)) AS stddev,
-       min(v) FILTER (WHERE NOT isnan(v)) AS min, max(v) FILTER (WHERE NOT isnan(v)) AS max
+       count(*) FILTER (WHERE (CAST(v AS VARCHAR) IN ('nan', '-nan'))) AS nans,
+       avg(v) FILTER (WHERE NOT (CAST(v AS VARCHAR) IN ('nan', '-nan'))) AS mean,
+       stddev_pop(v) FILTER (WHERE NOT (CAST(v AS VARCHAR) IN ('nan', '-nan'))) AS stddev,
+       min(v) FILTER (WHERE NOT (CAST(v AS VARCHAR) IN ('nan', '-nan'))) AS min, max(v) FILTER (WHERE NOT (CAST(v AS VARCHAR) IN ('nan', '-nan'))) AS max
 FROM long GROUP BY feature"""
 
 
@@ -153,9 +153,9 @@ def missing_feature_lookups(spark: SparkSession, folder: str, year: int = SALE_Y
 MISSING_FEATURE_LOOKUPS_SQL = "WITH " + ref.VALID_SALES + ",\n" + ref.CURRENT_HOUSES + f"""
 SELECT CAST(month(s.sale_date) AS BIGINT) AS month,
        CASE WHEN h.house_id IS NULL THEN 'no_house'
-            WHEN h.med_inc IS NULL OR isnan(h.med_inc) OR h.ave_rooms IS NULL OR isnan(h.ave_rooms)
-              OR h.ave_bedrms IS NULL OR isnan(h.ave_bedrms) OR h.population IS NULL
-              OR isnan(h.population) OR h.ave_occup IS NULL OR isnan(h.ave_occup)
+            WHEN h.med_inc IS NULL OR (CAST(h.med_inc AS VARCHAR) IN ('nan', '-nan')) OR h.ave_rooms IS NULL OR (CAST(h.ave_rooms AS VARCHAR) IN ('nan', '-nan'))
+              OR h.ave_bedrms IS NULL OR (CAST(h.ave_bedrms AS VARCHAR) IN ('nan', '-nan')) OR h.population IS NULL
+              OR (CAST(h.population AS VARCHAR) IN ('nan', '-nan')) OR h.ave_occup IS NULL OR (CAST(h.ave_occup AS VARCHAR) IN ('nan', '-nan'))
             THEN 'null_feature' ELSE 'complete' END AS cause,
        count(*) AS sales
 FROM valid_sales s LEFT JOIN current_houses h USING (house_id)
@@ -240,7 +240,7 @@ WITH d AS (SELECT DISTINCT * FROM house_sales),
 newest AS (SELECT sale_id, max(recorded_at) AS m FROM house_sales GROUP BY sale_id),
 a AS (SELECT lower(trim(channel)) AS channel, count(*) AS rows,
              count(*) FILTER (WHERE house_id IS NULL OR sale_date IS NULL OR price IS NULL
-                              OR isnan(price) OR price <= 0) AS invalid
+                              OR (CAST(price AS VARCHAR) IN ('nan', '-nan')) OR price <= 0) AS invalid
       FROM house_sales GROUP BY 1),
 b AS (SELECT lower(trim(channel)) AS channel, count(*) AS n,
              count(*) FILTER (WHERE recorded_at < m) AS resubmissions

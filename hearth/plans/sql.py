@@ -14,7 +14,7 @@ VALID_SALES = CURRENT_SALES + """,
 valid_sales AS (
   SELECT * FROM current_sales
   WHERE house_id IS NOT NULL AND sale_date IS NOT NULL AND price IS NOT NULL
-    AND NOT isnan(price) AND price > 0
+    AND NOT (CAST(price AS VARCHAR) IN ('nan', '-nan')) AND price > 0
 )"""
 
 CURRENT_HOUSES = """
@@ -24,10 +24,10 @@ current_houses AS (
 )"""
 
 AGE_BAND = """CASE WHEN house_age IS NULL OR house_age < 0 THEN 'Unknown'
-     WHEN isnan(house_age) OR house_age >= 40 THEN '40+'
+     WHEN (CAST(house_age AS VARCHAR) IN ('nan', '-nan')) OR house_age >= 40 THEN '40+'
      WHEN house_age >= 20 THEN '20-40' WHEN house_age >= 5 THEN '5-20' ELSE '0-5' END"""
 
-LOCATION = """CASE WHEN latitude BETWEEN 37 AND 38 AND NOT isnan(latitude) THEN 'Downtown'
+LOCATION = """CASE WHEN latitude BETWEEN 37 AND 38 AND NOT (CAST(latitude AS VARCHAR) IN ('nan', '-nan')) THEN 'Downtown'
      ELSE 'Metro' END"""
 
 IN_2021 = "sale_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31'"
