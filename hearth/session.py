@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[int] = set()
+
 # Runtime settings every job relies on: UTC calendar arithmetic, adaptive
 # execution (partition coalescing and skew-join splitting) and Arrow batches
 # for the pandas boundary.
@@ -37,9 +41,39 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in RUNTIME_CONF.items():
         spark.conf.set(key, value)
     checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``hearth`` importable in executor Python workers.
+
+    Pandas UDFs and grouped-map functions are pickled by reference to their
+    module, so workers must import this package. When the checkpoint folder is
+    a local or mounted path, the package is zipped there and added with
+    ``addPyFile`` (Spark's file server hands it to executors); on a cluster
+    with object storage the package is expected to be installed on the nodes.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    base = checkpoint_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        return
+    folder = os.path.join(base.removeprefix("file:"), "hearth", "_package", uuid.uuid4().hex[:12])
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "hearth.zip")
+    root = os.path.dirname(os.path.abspath(__file__))
+    with zipfile.ZipFile(target, "w") as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
