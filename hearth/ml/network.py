@@ -116,16 +116,16 @@ class Optimizer:
     name: str
     learning_rate: float
     slots: list[np.ndarray] = field(default_factory=list)
-    step: int = 0
+    step: float = 0.0
 
     @classmethod
     def create(cls, name: str, learning_rate: float, size: int) -> "Optimizer":
         if name not in ("Adam", "Adadelta"):
             raise ValueError(f"unknown optimizer {name}")
-        return cls(name, float(learning_rate), [np.zeros(size), np.zeros(size)], 0)
+        return cls(name, float(learning_rate), [np.zeros(size), np.zeros(size)], 0.0)
 
     def update(self, params: np.ndarray, grad: np.ndarray) -> np.ndarray:
-        self.step += 1
+        self.step += 1.0
         a, b = self.slots
         if self.name == "Adam":
             a *= ADAM_BETA1; a += (1 - ADAM_BETA1) * grad
@@ -145,7 +145,7 @@ class Optimizer:
     def from_state(cls, name: str, learning_rate: float, state: np.ndarray) -> "Optimizer":
         size = (len(state) - 1) // 2
         return cls(name, float(learning_rate), [state[1:1 + size].copy(), state[1 + size:].copy()],
-                   int(state[0]))
+                   float(state[0]))
 
 
 def train_epoch(net: Network, opt: Optimizer, x: np.ndarray, y: np.ndarray, batch_size: int,

@@ -108,5 +108,30 @@ class ModelRegistry:
         self.spark.createDataFrame([row], MODEL_SCHEMA).write.mode("append").parquet(self.path)
         return version
 
+    def optimizer_state(self, name: str, version: int):
+        """The optimizer state saved with a version, or None (delivered versions carry none)."""
+        try:
+            rows = (self.spark.read.parquet(self.path + "_optimizer")
+                    .where((F.col("name") == name) & (F.col("version") == version)).collect())
+        except AnalysisException:
+            return None
+        return None if not rows else np.asarray(rows[0]["state"], dtype=float)
+
+    def save_optimizer_state(self, name: str, version: int, state) -> None:
+        self.spark.createDataFrame(
+            [(name, int(version), [float(v) for v in state])],
+            "name string, version bigint, state array<double>").write.mode("append").parquet(
+            self.path + "_optimizer")
+
+    def delete(self, name: str) -> int:
+        """Remove every version of ``name``; returns how many were removed."""
+        current = self.table()
+        before = current.count()
+        kept = current.where(F.col("name") != name).checkpoint(eager=True)
+        removed = before - kept.count()
+        if removed:
+            kept.write.mode("overwrite").parquet(self.path)
+        return removed
+
     def load(self, name: str, stage: str | None = None, version: int | None = None) -> Network:
         return load_model(self.table(), name, stage, version)[1]
