@@ -19,6 +19,7 @@ from hearth.functions.labels import age_band, location_label
 from hearth.operators.latest import latest_per_key
 from hearth.operators.lookup import FeatureLookup, create_scoring_set, create_training_set
 from hearth.operators.skew import hot_keys
+from hearth.session import configure
 from hearth.sources.feeds import read_feed
 
 HOUSE_FEATURES = ("med_inc", "ave_rooms", "ave_bedrms", "population", "ave_occup")
@@ -44,6 +45,10 @@ class Feeds:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        # Every job starts here: pin the session settings the jobs rely on.
+        configure(self.spark)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
