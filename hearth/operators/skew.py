@@ -25,10 +25,13 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     keys = list(keys)
     limit = int(1 / share) + 1
     present = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
-    counts = present.groupBy(*keys).count()
-    rows = counts.orderBy(F.col("count").desc()).limit(limit).collect()
-    total = present.count()
-    hot = [tuple(r[k] for k in keys) for r in rows if r["count"] > share * total]
+    # One job: the rollup's grand-total row (all keys NULL) carries the row count
+    # and is always the largest, so the top limit + 1 rows hold it and every hot key.
+    counts = present.rollup(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.grouping_id().alias("_g"))
+    rows = counts.orderBy(F.col("_n").desc()).limit(limit + 1).collect()
+    total = next((r["_n"] for r in rows if r["_g"] != 0), 0)
+    hot = [tuple(r[k] for k in keys) for r in rows if r["_g"] == 0 and r["_n"] > share * total]
     spark: SparkSession = df.sparkSession
     schema = df.select(*keys).schema
     return spark.createDataFrame(hot, schema)

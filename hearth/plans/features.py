@@ -34,21 +34,25 @@ def checked_current_houses(houses: DataFrame) -> DataFrame:
     measures = list(current_houses(houses).columns[2:])
     newest = F.max(F.struct("updated_at", *measures))
     least = F.max(F.struct("updated_at", *[(-F.col(m)).alias(m) for m in measures]))
-    agg = houses.groupBy("house_id").agg(newest.alias("_n"), least.alias("_l"))
+    agg = houses.groupBy("house_id").agg(newest.alias("_n"), least.alias("_l")).persist()
     tie = ~F.struct(F.col("_n.updated_at"), *[F.col(f"_n.{m}") for m in measures]).eqNullSafe(
         F.struct(F.col("_l.updated_at"), *[(-F.col(f"_l.{m}")).alias(m) for m in measures]))
-    clash = agg.where(tie).select("house_id").limit(5).collect()
+    clash = agg.where(tie | F.col("house_id").isNull()).select("house_id").limit(5).collect()
     if clash:
+        agg.unpersist()
         raise PrimaryKeyViolation(
-            f"houses {[r.house_id for r in clash]} have two different rows at their newest updated_at")
+            f"house ids {[r.house_id for r in clash]} are NULL or have two different rows "
+            "at their newest updated_at")
     return agg.select("house_id", *[F.col(f"_n.{m}").alias(m) for m in ["updated_at", *measures]])
 
 
 def publish_house_feature_table(spark: SparkSession, ws: Workspace, houses: DataFrame) -> str:
     name = f"{ws.features}.{HOUSE_FEATURE_TABLE}"
     rows = house_feature_rows(checked_current_houses(houses))
+    # The check above already rejected NULL and repeated keys in the same aggregate.
     create_feature_table(rows, name, ws.table_path(name), ["house_id"],
-                         "Current house versions: age band, location label and five measures")
+                         "Current house versions: age band, location label and five measures",
+                         keys_checked=True)
     return name
 
 

@@ -122,16 +122,19 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def create_feature_table(df: DataFrame, name: str, path: str, primary_keys: Sequence[str],
                          description: str = "",
-                         partition_columns: Sequence[str] | None = None) -> DataFrame:
+                         partition_columns: Sequence[str] | None = None,
+                         keys_checked: bool = False) -> DataFrame:
     """Check the primary key, write the table, and record key and description on it.
 
     Raises :class:`PrimaryKeyViolation` and writes nothing when a key repeats
-    or is NULL.
+    or is NULL. ``keys_checked`` skips the check for a caller that has already
+    rejected such keys while computing ``df``.
     """
     spark = df.sparkSession
-    bad = primary_key_violations(df, primary_keys).limit(5).collect()
-    if bad:
-        raise PrimaryKeyViolation(f"{name}: primary key {list(primary_keys)} violated by {bad}")
+    if not keys_checked:
+        bad = primary_key_violations(df, primary_keys).limit(5).collect()
+        if bad:
+            raise PrimaryKeyViolation(f"{name}: primary key {list(primary_keys)} violated by {bad}")
     save_table(df, name, path, partition_columns=partition_columns)
     set_properties(spark, name, {PRIMARY_KEY_PROP: ",".join(primary_keys),
                                  DESCRIPTION_PROP: description})
