@@ -152,3 +152,10 @@ ADD_HOUSE_SURROGATE_KEY_SQL = """
 SELECT house_id, CAST(row_number() OVER (ORDER BY house_id) - 1 AS BIGINT) AS row_key
 FROM (SELECT DISTINCT house_id FROM houses)"""
 
+
+
+def flag_random_dates(spark: SparkSession, start: str, end: str, n: int, flag: str = "is_vacation",
+                      seed: int = 42, name: str = "vacation_date") -> DataFrame:
+    """``n`` dates drawn uniformly with replacement from [start, end), each with a true flag."""
+    return spark.range(n).select(random_day(start, end, seed, "flag_dates", "id").alias(name),
+                                 F.lit(True).alias(flag))

@@ -17,7 +17,7 @@ from hearth.ml.registry import ModelRegistry, load_model
 from hearth.ml.results import ResultStore, new_run_id
 from hearth.ml.training import FitState, TrainConfig, fit, new_state, prepare_shards, run_wave
 from hearth.operators.scaling import Scaler, apply_scaler, fit_scaler
-from hearth.operators.splits import fit_rows, flag_smallest, test_rows
+from hearth.operators.splits import fit_count, flag_smallest, holdout_count
 from hearth.plans.features import open_workspace, training_set
 from hearth.plans.housing import (
     LABEL, MODEL_FEATURES, MODEL_NAME, RAW_FEATURES, RAW_MODEL_NAME, Feeds, current_houses,
@@ -60,11 +60,11 @@ def prepare(rows: DataFrame, features: Sequence[str], test_size: float = 0.2,
     complete = complete_rows(rows.select(KEY, *features, LABEL), [*features, LABEL])
     complete = complete.checkpoint(eager=True)
     n = complete.count()
-    tested = flag_smallest(complete, KEY, test_rows(n, test_size), seed, "test_split", "_test")
+    tested = flag_smallest(complete, KEY, holdout_count(n, test_size), seed, "test_split", "_test")
     tested = tested.withColumn("split", F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
     train = tested.where(F.col("split") == "train")
-    m = n - test_rows(n, test_size)
-    flagged = flag_smallest(train, KEY, m - fit_rows(m, validation), val_seed,
+    m = n - holdout_count(n, test_size)
+    flagged = flag_smallest(train, KEY, m - fit_count(m, validation), val_seed,
                             "validation_split", "_val")
     test = tested.where(F.col("split") == "test").withColumn("_val", F.lit(False))
     prepared = flagged.unionByName(test).checkpoint(eager=True)

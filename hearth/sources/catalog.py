@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PRIMARY_KEY_PROP = "hearth.primary_key"
-DESCRIPTION_PROP = "comment"
+DESCRIPTION_PROP = "hearth.description"
 
 
 @dataclass(frozen=True)
