@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.plans.housing import (
-    SALE_YEAR, SCORE_END, SCORE_START, TRAIN_END, TRAIN_START, Feeds, current_houses,
+    HOUSE_FEATURES, SALE_YEAR, SCORE_END, SCORE_START, TRAIN_END, TRAIN_START, Feeds, current_houses,
     date_feature_rows, house_feature_rows, sales_hot_houses, scoring_rows, training_rows)
 from hearth.plans import sql as ref
 from hearth.session import new_run_folder
@@ -98,8 +98,13 @@ def build_training_set(spark: SparkSession, folder: str, start: str = TRAIN_STAR
 
 def training_set(spark: SparkSession, feeds: Feeds, start: str = TRAIN_START,
                  end: str = TRAIN_END) -> DataFrame:
-    """The training rows from feature frames (no tables written)."""
-    house_rows, date_rows = feature_frames(spark, feeds)
+    """The training rows from feature frames (no tables written).
+
+    Only the five looked-up measures enter the newest-version aggregate, so the
+    house scan reads six columns instead of ten.
+    """
+    house_rows = current_houses(feeds.houses, HOUSE_FEATURES).drop("updated_at")
+    date_rows = date_feature_rows(spark, feeds.vacations)
     return training_rows(feeds.house_sales, house_rows, date_rows, start, end,
                          sales_hot_houses(feeds.house_sales))
 
