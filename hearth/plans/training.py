@@ -104,8 +104,9 @@ def run_fit(spark: SparkSession, prepared: Prepared, config: TrainConfig,
             on_epoch_end(trial, st)
 
     scaled = apply_scaler(prepared.train(), scaler)
+    hook = after_epoch if (store is not None or on_epoch_end is not None) else None
     return fit(spark, scaled, KEY, prepared.features, LABEL, config, validation="_val",
-               state=state, on_epoch_end=after_epoch)
+               state=state, on_epoch_end=hook)
 
 
 def save_checkpoint(spark: SparkSession, ws: Workspace, run_id: str, state: FitState) -> str:
