@@ -24,6 +24,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] |
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     rest = [c for c in (columns if columns is not None else df.columns)
             if c not in keys and c not in order]
+    if not order and not rest:
+        return df.select(*keys).distinct()
     packed = F.max(F.struct(*order, *rest)).alias("_newest")
     return (df.groupBy(*keys).agg(packed)
             .select(*keys, *[F.col("_newest").getField(c).alias(c) for c in order + rest]))

@@ -221,10 +221,11 @@ def channel_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     channel = normalized_channel().alias("channel")
     all_rows = sales.groupBy(channel).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(invalid_row()).alias("invalid"))
-    # Distinct rows with a flag for "older than the newest row of its sale"; the
-    # newest time per sale comes from a partial aggregate, not a window.
-    distinct = sales.groupBy(*sales.columns).agg(F.lit(1).alias("_one")).drop("_one")
-    newest = sales.groupBy("sale_id").agg(F.max("recorded_at").alias("_newest"))
+    # Rows equal in (sale_id, recorded_at) are copies of one delivered row, so the
+    # distinct rows are those pairs: the shuffle carries two keys and the channel,
+    # never the free-text remarks. The newest time per sale is a partial aggregate.
+    distinct = sales.groupBy("sale_id", "recorded_at").agg(F.max("channel").alias("channel"))
+    newest = distinct.groupBy("sale_id").agg(F.max("recorded_at").alias("_newest"))
     flagged = distinct.join(newest, "sale_id")
     per_distinct = flagged.groupBy(channel).agg(
         F.count(F.lit(1)).alias("_distinct"),
@@ -349,17 +350,29 @@ FROM d GROUP BY 1"""
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales delivered more than once: rows, versions, exact repeats and whether the price changed."""
+    """Sales delivered more than once: rows, versions, exact repeats and whether the price changed.
+
+    Two levels of partial aggregation: per delivered version (sale_id, recorded_at),
+    then per sale. A price change is two versions with different prices, a NULL
+    price counting as a value (Spark compares NaN equal to NaN).
+    """
     sales = Feeds(spark, folder).house_sales
-    per_sale = sales.groupBy("sale_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("recorded_at").alias("versions"),
-        F.count_distinct("price").alias("_prices"), F.max(F.col("price").isNull()).alias("_null"),
+    per_version = sales.groupBy("sale_id", "recorded_at").agg(
+        F.count(F.lit(1)).alias("n"), F.min("price").alias("lo"), F.max("price").alias("hi"),
+        F.count("price").alias("priced"))
+    per_sale = per_version.groupBy("sale_id").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+        F.sum(F.when(F.col("priced") > 0, 1).otherwise(0)).alias("priced"),
         F.min("recorded_at").alias("first_recorded_at"),
         F.max("recorded_at").alias("last_recorded_at"))
-    distinct_prices = F.col("_prices") + F.when(F.col("_null"), 1).otherwise(0)
+    changed = ((F.col("priced") > 0) & (F.col("priced") < F.col("versions"))) | (
+        F.col("lo") != F.col("hi"))
     return per_sale.where(F.col("rows") > 1).select(
-        "sale_id", "rows", "versions", (F.col("rows") - F.col("versions")).alias("exact_repeats"),
-        (distinct_prices > 1).alias("price_changed"), "first_recorded_at", "last_recorded_at")
+        "sale_id", F.col("rows").cast("bigint").alias("rows"), "versions",
+        (F.col("rows") - F.col("versions")).cast("bigint").alias("exact_repeats"),
+        F.coalesce(changed, F.lit(False)).alias("price_changed"), "first_recorded_at",
+        "last_recorded_at")
 
 
 DUPLICATE_DELIVERY_REPORT_SQL = """
@@ -407,3 +420,39 @@ SELECT house_id, sum(n)::BIGINT AS rows, count(*) AS distinct_rows FROM (
   SELECT house_id, med_inc, house_age, ave_rooms, ave_bedrms, population, ave_occup, latitude,
          longitude, updated_at, count(*) AS n FROM houses GROUP BY ALL) GROUP BY house_id
 HAVING house_id IS NULL OR sum(n) > 1"""
+
+
+def house_feature_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered house version with its validity interval (a slowly changing dimension).
+
+    One row per distinct (house_id, updated_at): the banded features of that version,
+    valid_from = its updated_at, valid_to = the next version's updated_at (NULL for the
+    current one) and is_current. Copies of a version collapse first (partial aggregate);
+    the per-house window then sees only a house's few versions.
+    """
+    houses = Feeds(spark, folder).houses
+    versions = latest_per_version(houses)
+    w = Window.partitionBy("house_id").orderBy("updated_at")
+    nxt = F.lead("updated_at").over(w)
+    return versions.select(
+        "house_id", F.col("updated_at").alias("valid_from"), nxt.alias("valid_to"),
+        nxt.isNull().alias("is_current"), "med_inc", age_band("house_age").alias("house_age"),
+        "ave_rooms", "ave_bedrms", "population", "ave_occup",
+        location_label("latitude").alias("location"))
+
+
+def latest_per_version(houses: DataFrame) -> DataFrame:
+    from hearth.operators.latest import latest_per_key
+    return latest_per_key(houses, ["house_id", "updated_at"], [],
+                          ["med_inc", "house_age", "ave_rooms", "ave_bedrms", "population",
+                           "ave_occup", "latitude"])
+
+
+HOUSE_FEATURE_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (house_id, updated_at) * FROM houses)
+SELECT house_id, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY house_id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY house_id ORDER BY updated_at) IS NULL AS is_current,
+       med_inc, {ref.AGE_BAND} AS house_age, ave_rooms, ave_bedrms, population, ave_occup,
+       {ref.LOCATION} AS location
+FROM v"""

@@ -24,6 +24,7 @@ CASES = [
     (reports.duplicate_delivery_report, reports.DUPLICATE_DELIVERY_REPORT_SQL, ["sale_id"]),
     (reports.house_version_changes, reports.HOUSE_VERSION_CHANGES_SQL, ["house_id"]),
     (reports.primary_key_violations, reports.PRIMARY_KEY_VIOLATIONS_SQL, ["house_id"]),
+    (reports.house_feature_history, reports.HOUSE_FEATURE_HISTORY_SQL, ["house_id", "valid_from"]),
 ]
 
 
