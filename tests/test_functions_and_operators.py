@@ -200,6 +200,7 @@ def test_split_dimension_fact(spark):
 
 def test_schema_mismatch_fails_before_reading(spark, tmp_path):
     from hearth.sources.feeds import SchemaMismatch, read_feed
+    # A made-up delivery whose date column has the wrong type.
     bad = spark.createDataFrame([(1, "x")], T.StructType([
         T.StructField("vacation_date", T.LongType()), T.StructField("label", T.StringType())]))
     bad.write.parquet(f"{tmp_path}/vacations.parquet")
