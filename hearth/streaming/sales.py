@@ -31,6 +31,8 @@ from hearth.session import new_run_folder
 from hearth.sources.feeds import SCHEMAS
 
 _US_PER_DAY = 86_400 * 1_000_000
+# Hash buckets of the upserted tables: a micro-batch rewrites only the buckets it
+# touches, so pick the count so that one bucket holds a few hundred MB.
 BUCKETS = 16
 
 
@@ -69,8 +71,10 @@ def sales_state_rows(rows: DataFrame, year: int = SALE_YEAR) -> DataFrame:
 class SalesIngest:
     """Keeps current, clean and quarantine tables under ``root`` up to date from sales batches."""
 
-    def __init__(self, spark: SparkSession, root: str, year: int = SALE_YEAR):
+    def __init__(self, spark: SparkSession, root: str, year: int = SALE_YEAR,
+                 buckets: int = BUCKETS):
         self.spark, self.root, self.year = spark, root.rstrip("/"), year
+        self.buckets = buckets
 
     @property
     def current_path(self) -> str:
@@ -78,7 +82,7 @@ class SalesIngest:
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         rows = sales_state_rows(batch, self.year)
-        upsert_latest(self.spark, self.current_path, rows, ["sale_id"], "recorded_at", BUCKETS)
+        upsert_latest(self.spark, self.current_path, rows, ["sale_id"], "recorded_at", self.buckets)
 
     def current(self) -> DataFrame:
         cols = ["sale_id", "house_id", "sale_date", "price", "recorded_at", "channel", "reason"]
@@ -147,14 +151,14 @@ def contribution(prefix: str, sign: int) -> list[Column]:
 class DailySales:
     """Per-day totals of valid current sales, amended by deltas as sales arrive or change."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self.current_path, self.daily_path = f"{self.root}/current_sales", f"{self.root}/daily"
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         cols = ["sale_id", "house_id", "sale_date", "price", "recorded_at"]
         new = latest_per_key(batch.select(*cols), ["sale_id"], "recorded_at", cols)
-        new = new.withColumn(BUCKET, bucket_of(["sale_id"], BUCKETS))
+        new = new.withColumn(BUCKET, bucket_of(["sale_id"], self.buckets))
         stored = read_or_empty(self.spark, self.current_path, new.schema)
         old = stored.join(F.broadcast(new.select(BUCKET).distinct()), BUCKET, "left_semi")
         old = old.select(*[F.col(c).alias(f"o_{c}") for c in cols])
@@ -166,12 +170,12 @@ class DailySales:
         minus = changed.where(F.col("o_sale_id").isNotNull()).select(*contribution("o_", -1))
         deltas = plus.unionByName(minus).where(F.col("_ok")).drop("_ok")
         upsert_latest(self.spark, self.current_path, changed.select(*cols), ["sale_id"],
-                      "recorded_at", BUCKETS)
+                      "recorded_at", self.buckets)
         self._add(deltas)
 
     def _add(self, deltas: DataFrame) -> None:
         per_day = deltas.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in DAILY_COLUMNS[1:]])
-        per_day = per_day.withColumn(BUCKET, bucket_of(["sale_date"], BUCKETS))
+        per_day = per_day.withColumn(BUCKET, bucket_of(["sale_date"], self.buckets))
         stored = read_or_empty(self.spark, self.daily_path, per_day.schema)
         touched = per_day.select(BUCKET).distinct()
         merged = (stored.join(F.broadcast(touched), BUCKET, "left_semi").unionByName(per_day)
