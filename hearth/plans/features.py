@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.plans.housing import (
     HOUSE_FEATURES, SALE_YEAR, SCORE_END, SCORE_START, TRAIN_END, TRAIN_START, Feeds, current_houses,
-    date_feature_rows, house_feature_rows, sales_hot_houses, scoring_rows, training_rows)
+    date_feature_rows, house_feature_rows, scoring_rows, training_rows)
 from hearth.plans import sql as ref
 from hearth.session import new_run_folder
 from hearth.sources.catalog import (
@@ -93,7 +93,7 @@ def build_training_set(spark: SparkSession, folder: str, start: str = TRAIN_STAR
     house_tbl = publish_house_feature_table(spark, ws, feeds.houses)
     date_tbl = publish_date_feature_table(spark, ws, feeds.vacations)
     return training_rows(feeds.house_sales, house_tbl, date_tbl, start, end,
-                         sales_hot_houses(feeds.house_sales))
+                         feeds.hot_houses())
 
 
 def training_set(spark: SparkSession, feeds: Feeds, start: str = TRAIN_START,
@@ -106,7 +106,7 @@ def training_set(spark: SparkSession, feeds: Feeds, start: str = TRAIN_START,
     house_rows = current_houses(feeds.houses, HOUSE_FEATURES).drop("updated_at")
     date_rows = date_feature_rows(spark, feeds.vacations)
     return training_rows(feeds.house_sales, house_rows, date_rows, start, end,
-                         sales_hot_houses(feeds.house_sales))
+                         feeds.hot_houses())
 
 
 def build_scoring_set(spark: SparkSession, folder: str, start: str = SCORE_START,
@@ -115,7 +115,7 @@ def build_scoring_set(spark: SparkSession, folder: str, start: str = SCORE_START
     feeds = Feeds(spark, folder)
     house_rows, date_rows = feature_frames(spark, feeds)
     return scoring_rows(feeds.house_sales, house_rows, date_rows, start, end, valid_only=False,
-                        hot=sales_hot_houses(feeds.house_sales))
+                        hot=feeds.hot_houses())
 
 
 TRAINING_SET_SQL = "WITH " + ref.TRAINING_ROWS + "\nSELECT * FROM training_rows"

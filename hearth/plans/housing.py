@@ -54,6 +54,10 @@ class Feeds:
             raise AttributeError(name)
         return read_feed(self.spark, self.folder, name)
 
+    def hot_houses(self) -> DataFrame:
+        """House ids with a large share of the sales feed (see :func:`sales_hot_houses`)."""
+        return sales_hot_houses(self.house_sales, self.folder)
+
 
 def valid_sale(price: str = "price") -> Column:
     """House, date and price present, and the price a number above 0."""
@@ -106,13 +110,25 @@ def date_feature_rows(spark: SparkSession, vacations: DataFrame, year: int = SAL
             .withColumn("is_vacation", F.coalesce("is_vacation", F.lit(False))))
 
 
-def sales_hot_houses(sales: DataFrame) -> DataFrame:
+_HOT_HOUSES: dict[tuple[str, str], list] = {}
+
+
+def sales_hot_houses(sales: DataFrame, folder: str | None = None) -> DataFrame:
     """House ids holding more than HOT_KEY_SHARE of the raw sales rows.
 
     Counted on the raw feed's house_id column alone (one pruned scan with a
     partial aggregate), which bounds the share of every derived sales frame.
+    The set only decides which keys are joined by broadcast (any set gives the
+    same rows), so it is kept per session and feed folder when ``folder`` is given.
     """
-    return hot_keys(sales.select("house_id"), ["house_id"], HOT_KEY_SHARE)
+    spark = sales.sparkSession
+    memo = (spark.sparkContext.applicationId, folder) if folder else None
+    if memo is not None and memo in _HOT_HOUSES:
+        return spark.createDataFrame([(k,) for k in _HOT_HOUSES[memo]], "house_id bigint")
+    hot = hot_keys(sales.select("house_id"), ["house_id"], HOT_KEY_SHARE)
+    if memo is not None:
+        _HOT_HOUSES[memo] = [r.house_id for r in hot.collect()]
+    return hot
 
 
 def feature_lookups(house_table: str | DataFrame, date_table: str | DataFrame,

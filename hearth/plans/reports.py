@@ -12,7 +12,7 @@ from hearth.plans import sql as ref
 from hearth.plans.features import feature_frames, training_set
 from hearth.plans.housing import (
     HOUSE_FEATURES, MODEL_FEATURES, SALE_YEAR, SCORE_END, SCORE_START, TRAIN_END, TRAIN_START,
-    Feeds, current_houses, current_sales, holiday_flags, sales_hot_houses, training_rows,
+    Feeds, current_houses, current_sales, holiday_flags, training_rows,
     valid_current_sales, valid_sale)
 
 _US_PER_DAY = 86_400 * 1_000_000
@@ -38,7 +38,7 @@ def price_by_band_and_location(spark: SparkSession, folder: str) -> DataFrame:
         "house_id", age_band("house_age").alias("house_age"),
         location_label("latitude").alias("location"))
     sales = valid_current_sales(feeds.house_sales)
-    joined = with_house(sales, houses, sales_hot_houses(feeds.house_sales), inner=True)
+    joined = with_house(sales, houses, feeds.hot_houses(), inner=True)
     return joined.groupBy("house_age", "location").agg(
         F.count(F.lit(1)).alias("sales"), F.avg("price").alias("avg_price"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"))
@@ -113,7 +113,7 @@ def feature_drift_train_vs_score(spark: SparkSession, folder: str) -> DataFrame:
     house_rows, date_rows = feature_frames(spark, feeds)
     # One pass over both windows: training rows of both date ranges, tagged by window.
     rows = training_rows(feeds.house_sales, house_rows, date_rows, TRAIN_START, SCORE_END,
-                         sales_hot_houses(feeds.house_sales),
+                         feeds.hot_houses(),
                          windows=[(TRAIN_START, TRAIN_END), (SCORE_START, SCORE_END)])
     in_train = F.col("day_of_year") <= F.dayofyear(F.lit(TRAIN_END).cast("date"))
     in_score = F.col("day_of_year") >= F.dayofyear(F.lit(SCORE_START).cast("date"))
@@ -143,7 +143,7 @@ def missing_feature_lookups(spark: SparkSession, folder: str, year: int = SALE_Y
     for c in HOUSE_FEATURES:
         incomplete = incomplete | F.col(c).isNull() | F.isnan(c)
     joined = with_house(valid_current_sales(feeds.house_sales, year), houses,
-                        sales_hot_houses(feeds.house_sales))
+                        feeds.hot_houses())
     cause = (F.when(~F.col("_has_house"), F.lit("no_house"))
              .when(incomplete, F.lit("null_feature")).otherwise(F.lit("complete")))
     return joined.groupBy(F.month("sale_date").cast("bigint").alias("month"),

@@ -14,7 +14,7 @@ from hearth.operators.skew import split_left_join
 from hearth.plans import sql as ref
 from hearth.plans.features import open_workspace
 from hearth.plans.housing import (
-    HOUSE_MEASURES, SALE_YEAR, Feeds, calendar, current_houses, sales_hot_houses,
+    HOUSE_MEASURES, SALE_YEAR, Feeds, calendar, current_houses,
     valid_current_sales)
 from hearth.sources.catalog import Workspace, create_database, save_table
 
@@ -81,7 +81,7 @@ def star_join_check(spark: SparkSession, folder: str, year: int = SALE_YEAR) ->
     houses = current_houses(feeds.houses).select("house_id", *HOUSE_MEASURES)
     sales = valid_current_sales(feeds.house_sales).select(*SALE_COLUMNS)
     out = denormalise(houses, sales, calendar(spark, year), feeds.vacations,
-                      sales_hot_houses(feeds.house_sales))
+                      feeds.hot_houses())
     return out.select("house_id", *HOUSE_MEASURES, "sale_id", "sale_date", "year", "month", "day",
                       "day_of_week", "day_of_year", "is_vacation", "price")
 
@@ -125,7 +125,7 @@ def split_flat_table(spark: SparkSession, folder: str) -> DataFrame:
     ws = open_workspace(spark, "split_flat_table")
     houses = current_houses(feeds.houses).select("house_id", *HOUSE_MEASURES)
     sales = valid_current_sales(feeds.house_sales).select(*SALE_COLUMNS)
-    flat = houses_with_sales(houses, sales, sales_hot_houses(feeds.house_sales))
+    flat = houses_with_sales(houses, sales, feeds.hot_houses())
     dim, fact = split_dimension_fact(flat, "house_id", HOUSE_MEASURES,
                                      ["sale_id", "sale_date", "price"])
     dim_name, fact_name = f"{ws.silver}.house_dimension", f"{ws.silver}.sales_facts"

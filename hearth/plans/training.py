@@ -21,7 +21,7 @@ from hearth.operators.splits import fit_count, flag_smallest, holdout_count
 from hearth.plans.features import open_workspace, training_set
 from hearth.plans.housing import (
     LABEL, MODEL_FEATURES, MODEL_NAME, RAW_FEATURES, RAW_MODEL_NAME, Feeds, current_houses,
-    sales_hot_houses, valid_current_sales)
+    valid_current_sales)
 from hearth.plans.prep import TEST_SEED, VALIDATION_SEED, complete_rows
 from hearth.plans.reports import with_house
 from hearth.plans.trials import OPTIMIZER_NAMES, best_trials
@@ -167,7 +167,7 @@ def raw_feature_rows(feeds: Feeds) -> DataFrame:
     """Valid current sales (any date) with the eight raw measures of their current house."""
     houses = current_houses(feeds.houses, RAW_FEATURES).drop("updated_at")
     sales = valid_current_sales(feeds.house_sales).select(KEY, "house_id", LABEL)
-    joined = with_house(sales, houses, sales_hot_houses(feeds.house_sales), inner=True)
+    joined = with_house(sales, houses, feeds.hot_houses(), inner=True)
     return joined.select(KEY, *RAW_FEATURES, LABEL)
 
 
