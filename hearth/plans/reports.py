@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.dates import date_spine_between, in_year
-from hearth.functions.labels import age_band, is_finite, location_label
+from hearth.functions.labels import age_band, location_label
 from hearth.operators.skew import split_left_join
 from hearth.plans import sql as ref
-from hearth.plans.features import feature_frames, training_set
+from hearth.plans.features import feature_frames
 from hearth.plans.housing import (
     HOUSE_FEATURES, MODEL_FEATURES, SALE_YEAR, SCORE_END, SCORE_START, TRAIN_END, TRAIN_START,
     Feeds, current_houses, current_sales, holiday_flags, training_rows,

@@ -21,6 +21,7 @@ from hearth.functions.dates import in_year
 from hearth.ml.predict import predict_column
 from hearth.ml.registry import load_model
 from hearth.operators.latest import latest_per_key
+from hearth.operators.skew import split_left_join
 from hearth.operators.upsert import BUCKET, bucket_of, read_or_empty, upsert_latest
 from hearth.plans.housing import (
     HOUSE_FEATURES, MODEL_NAME, SALE_YEAR, Feeds, date_feature_rows, house_feature_rows,
@@ -242,12 +243,15 @@ def stream_score_sales(spark: SparkSession, folder: str, stage: str = "Productio
     dates = date_feature_rows(spark, feeds.vacations).select(
         F.col("cal_date").alias("sale_date"), "month", "day_of_year")
     predicted = predict_column(spark, net)
+    hot = feeds.hot_houses()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         cols = ["sale_id", "house_id", "sale_date", "price", "recorded_at"]
         new = latest_per_key(batch.select(*cols), ["sale_id"], "recorded_at", cols)
         keep = valid_sale() & in_year("sale_date", SALE_YEAR)
-        scored = (new.join(houses, "house_id", "left").join(F.broadcast(dates), "sale_date", "left")
+        # Hot house ids (a parcel with a large share of the feed) join by broadcast.
+        scored = (split_left_join(new, houses, ["house_id"], hot)
+                  .join(F.broadcast(dates), "sale_date", "left")
                   .select("sale_id", "recorded_at", "sale_date", keep.alias("scored"),
                           F.when(keep, predicted).alias("predicted_price")))
         upsert_latest(spark, state_path, scored, ["sale_id"], "recorded_at", BUCKETS)

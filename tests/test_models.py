@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hearth.ml.evaluation import evaluate, observed_vs_predicted
 from hearth.ml.registry import ModelNotFound, resolve

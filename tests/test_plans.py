@@ -2,7 +2,6 @@
 
 import re
 
-from pyspark.sql import functions as F
 
 from hearth.operators.relational import filter_date_range
 from hearth.plans import features, ingest
