@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.dates import date_spine_between, in_year
 from hearth.functions.labels import age_band, location_label
+from hearth.operators.latest import latest_per_key
 from hearth.operators.skew import split_left_join
 from hearth.plans import sql as ref
 from hearth.plans.features import feature_frames
@@ -442,7 +443,7 @@ def house_feature_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_per_version(houses: DataFrame) -> DataFrame:
-    from hearth.operators.latest import latest_per_key
+    """One row per delivered version (house_id, updated_at); copies collapse."""
     return latest_per_key(houses, ["house_id", "updated_at"], [],
                           ["med_inc", "house_age", "ave_rooms", "ave_bedrms", "population",
                            "ave_occup", "latitude"])

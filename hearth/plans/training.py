@@ -14,7 +14,8 @@ from hearth.ml.epochs import EpochStore
 from hearth.ml.network import Network
 from hearth.ml.predict import predict_column
 from hearth.ml.registry import ModelRegistry, load_model
-from hearth.ml.results import ResultStore, new_run_id
+from hearth.ml.results import TRIALS_SCHEMA, ResultStore, new_run_id, now
+from hearth.ml.search import sample_space, tpe_propose, trials_from
 from hearth.ml.training import FitState, TrainConfig, fit, new_state, prepare_shards, run_wave
 from hearth.operators.scaling import Scaler, apply_scaler, fit_scaler
 from hearth.operators.splits import fit_count, flag_smallest, holdout_count
@@ -25,7 +26,7 @@ from hearth.plans.housing import (
 from hearth.plans.prep import TEST_SEED, VALIDATION_SEED, complete_rows
 from hearth.plans.reports import with_house
 from hearth.plans.trials import best_trials
-from hearth.sources.catalog import Workspace
+from hearth.sources.catalog import Workspace, drop_database, list_tables
 
 EXPERIMENT = "/hearth/house_price"
 KEY = "sale_id"
@@ -250,7 +251,6 @@ def run_trials(spark: SparkSession, prepared: Prepared, trials: Sequence, epochs
 
 
 def trial_rows(spark: SparkSession, experiment: str, results: list[tuple]) -> DataFrame:
-    from hearth.ml.results import TRIALS_SCHEMA, now
     rows = [(t.trial_id, experiment, float(t.dense_l1), float(t.dense_l2), t.learning_rate,
              t.optimizer, loss, status, now()) for t, loss, status in results]
     return spark.createDataFrame(rows, TRIALS_SCHEMA)
@@ -259,7 +259,6 @@ def trial_rows(spark: SparkSession, experiment: str, results: list[tuple]) -> Da
 def run_trial_wave(spark: SparkSession, folder: str, n: int = 30, seed: int = 0,
                    epochs: int = SEARCH_EPOCHS) -> DataFrame:
     """Train ``n`` sampled configurations side by side and report each hold-out loss."""
-    from hearth.ml.search import sample_space, trials_from
     feeds = Feeds(spark, folder)
     stores = open_stores(spark, "run_trial_wave", feeds)
     prepared = prepare(raw_feature_rows(feeds), RAW_FEATURES)
@@ -272,7 +271,6 @@ def run_trial_wave(spark: SparkSession, folder: str, n: int = 30, seed: int = 0,
 def tune_hyperparameters(spark: SparkSession, folder: str, max_evals: int = 30, wave: int = 10,
                          seed: int = 0, epochs: int = SEARCH_EPOCHS) -> DataFrame:
     """Adaptive search: a random first wave, then waves proposed by TPE from finished trials."""
-    from hearth.ml.search import sample_space, tpe_propose, trials_from
     feeds = Feeds(spark, folder)
     stores = open_stores(spark, "tune_hyperparameters", feeds)
     experiment = f"{EXPERIMENT}/search"
@@ -369,7 +367,6 @@ def delete_experiment_records(spark: SparkSession, folder: str,
 def teardown(spark: SparkSession, ws: Workspace, store: ResultStore, registry: ModelRegistry,
              experiment: str, model_name: str) -> DataFrame:
     """Drop the three namespaces with their tables, an experiment's records and a model's versions."""
-    from hearth.sources.catalog import drop_database, list_tables
     report = []
     for db in ws.namespaces():
         exists = spark.catalog.databaseExists(db)

@@ -12,6 +12,7 @@ Spark's own stateful streaming aggregation.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,8 @@ from hearth.operators.latest import latest_per_key
 from hearth.operators.skew import split_left_join
 from hearth.operators.upsert import BUCKET, bucket_of, read_or_empty, upsert_latest
 from hearth.plans.housing import (
-    HOUSE_FEATURES, MODEL_NAME, SALE_YEAR, Feeds, date_feature_rows, house_feature_rows,
-    valid_sale)
+    HOUSE_FEATURES, MODEL_NAME, SALE_YEAR, Feeds, current_houses, date_feature_rows,
+    house_feature_rows, valid_sale)
 from hearth.plans.ingest import CLEAN_SALES_COLUMNS, rejection_reason
 from hearth.plans.reports import invalid_row
 from hearth.session import new_run_folder
@@ -44,7 +45,6 @@ def feed_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     single = f"{folder.rstrip('/')}/{name}.parquet"
-    import os
     if os.path.isfile(single.removeprefix("file:")):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(f"{folder.rstrip('/')}/{name}")
@@ -238,7 +238,6 @@ def stream_score_sales(spark: SparkSession, folder: str, stage: str = "Productio
     root = new_run_folder(spark, "stream_score_sales")
     state_path = f"{root}/scored_sales"
     _, net = load_model(feeds.model_versions, name, stage)
-    from hearth.plans.housing import current_houses
     houses = house_feature_rows(current_houses(feeds.houses)).select("house_id", *HOUSE_FEATURES)
     dates = date_feature_rows(spark, feeds.vacations).select(
         F.col("cal_date").alias("sale_date"), "month", "day_of_year")
