@@ -241,7 +241,10 @@ def run_trials(spark: SparkSession, prepared: Prepared, trials: Sequence, epochs
                              seed=seed + t.trial_id)
         states[t.trial_id] = new_state(config, prepared.features, prepared.scaler.mean,
                                        prepared.scaler.scale)
-    run_wave(spark, data, states)
+    try:
+        run_wave(spark, data, states)
+    finally:
+        data.release()
     out = []
     for t in trials:
         loss = states[t.trial_id].history[-1]["val_loss"] if states[t.trial_id].history else None

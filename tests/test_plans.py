@@ -46,3 +46,20 @@ def test_dedup_aggregates_before_the_shuffle(spark, sf01):
     plan = plan_of(ingest.quarantine_sales_rows(spark, sf01))
     assert "partial_max(struct(recorded_at" in plan
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(sale_id")
+
+
+def test_epoch_jobs_read_partitioned_cache_without_shuffle(spark):
+    import numpy as np
+    import pandas as pd
+    from hearth.ml.training import _STEP_SCHEMA, _step_function, prepare_shards
+    rng = np.random.default_rng(0)
+    # Made-up rows: only the shape of the plan matters here.
+    df = spark.createDataFrame(pd.DataFrame({"k": np.arange(400), "a": rng.normal(size=400),
+                                             "y": rng.normal(size=400)}))
+    for rows_per_shard in (100, 1000):
+        data = prepare_shards(df, "k", ["a"], "y", None, [0, 1], rows_per_shard=rows_per_shard)
+        step = data.frame.groupBy("_trial", "_shard").applyInPandas(
+            _step_function(None, ["a"], {}), _STEP_SCHEMA)
+        top = plan_of(step).split("InMemoryRelation")[0]
+        assert "Exchange" not in top
+        data.release()

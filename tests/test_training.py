@@ -109,3 +109,19 @@ def test_best_trial_skips_failures_and_breaks_ties(spark):
     best = best_trials(df).first()
     assert best.trial_id == 1 and best.optimizer == "Adadelta" and best.trials == 4
     assert best.dense_l1 == 12
+
+
+def test_wave_over_several_shards_trains_each_trial(spark):
+    from hearth.ml.training import prepare_shards, run_wave
+    df = planted(spark, 2000, 3)
+    data = prepare_shards(df, "k", ["a", "b"], "y", "hold", [0, 1], rows_per_shard=500)
+    assert data.shards == 4 and not data.replicated
+    assert data.frame.count() == 2000  # no copy per trial
+    states = {t: new_state(TrainConfig(hidden=(8, 8), learning_rate=lr, epochs=4, patience=None,
+                                       seed=t), ["a", "b"])
+              for t, lr in ((0, 0.01), (1, 0.003))}
+    run_wave(spark, data, states)
+    for st in states.values():
+        assert st.epoch == 4 and all(h["val_loss"] is not None for h in st.history)
+        assert st.history[-1]["loss"] < st.history[0]["loss"]
+    assert states[0].history[-1]["loss"] != states[1].history[-1]["loss"]
