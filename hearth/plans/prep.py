@@ -103,3 +103,11 @@ def linear_baseline_fit(spark: SparkSession, folder: str) -> DataFrame:
     terms += [(c, float(w)) for c, w in zip(MODEL_FEATURES, model.coefficients.toArray())]
     terms.append(("mse", float(mse)))
     return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+APPLY_SCALER_SQL = "WITH " + ref.TRAINING_ROWS + ",\nstats AS (SELECT " + ", ".join(
+    f"avg({c}::DOUBLE) AS m_{c}, CASE WHEN stddev_pop({c}::DOUBLE) = 0 THEN 1.0 "
+    f"ELSE stddev_pop({c}::DOUBLE) END AS s_{c}" for c in MODEL_FEATURES) + """ FROM training_rows)
+SELECT sale_id, """ + ", ".join(
+    f"({c}::DOUBLE - m_{c}) / s_{c} AS {c}" for c in MODEL_FEATURES) + """, price
+FROM training_rows, stats"""

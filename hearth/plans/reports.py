@@ -457,3 +457,25 @@ SELECT house_id, updated_at AS valid_from,
        med_inc, {ref.AGE_BAND} AS house_age, ave_rooms, ave_bedrms, population, ave_occup,
        {ref.LOCATION} AS location
 FROM v"""
+
+
+FEATURE_DRIFT_TRAIN_VS_SCORE_SQL = "WITH " + ref.VALID_SALES + ",\n" + ref.CURRENT_HOUSES + """,
+rows AS (
+  SELECT CASE WHEN s.sale_date <= DATE '2021-06-30' THEN 'train' ELSE 'score' END AS w,
+         h.med_inc, h.ave_rooms, h.ave_bedrms, h.population, h.ave_occup,
+         CAST(month(s.sale_date) AS DOUBLE) AS month, CAST(dayofyear(s.sale_date) AS DOUBLE) AS day_of_year
+  FROM valid_sales s LEFT JOIN current_houses h USING (house_id)
+  WHERE s.sale_date BETWEEN DATE '2021-01-06' AND DATE '2021-06-30'
+     OR s.sale_date BETWEEN DATE '2021-12-01' AND DATE '2021-12-31'),
+long AS (""" + " UNION ALL\n".join(
+    f"  SELECT w, '{c}' AS feature, {c} AS v FROM rows" for c in MODEL_FEATURES) + """),
+ok AS (SELECT * FROM long WHERE v IS NOT NULL AND CAST(v AS VARCHAR) NOT IN ('nan', '-nan')),
+stats AS (
+  SELECT feature, avg(v) FILTER (WHERE w = 'train') AS train_mean,
+         stddev_pop(v) FILTER (WHERE w = 'train') AS train_std,
+         avg(v) FILTER (WHERE w = 'score') AS score_mean,
+         stddev_pop(v) FILTER (WHERE w = 'score') AS score_std
+  FROM ok GROUP BY feature)
+SELECT feature, train_mean, train_std, score_mean, score_std,
+       CASE WHEN train_std <> 0 THEN (score_mean - train_mean) / train_std END AS shift
+FROM stats"""

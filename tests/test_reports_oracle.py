@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearth.plans import features, reports
+from hearth.plans import features, prep, reports
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     (reports.house_version_changes, reports.HOUSE_VERSION_CHANGES_SQL, ["house_id"]),
     (reports.primary_key_violations, reports.PRIMARY_KEY_VIOLATIONS_SQL, ["house_id"]),
     (reports.house_feature_history, reports.HOUSE_FEATURE_HISTORY_SQL, ["house_id", "valid_from"]),
+    (reports.feature_drift_train_vs_score, reports.FEATURE_DRIFT_TRAIN_VS_SCORE_SQL, ["feature"]),
+    (prep.apply_scaler, prep.APPLY_SCALER_SQL, ["sale_id"]),
 ]
 
 
@@ -32,4 +34,4 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_reference(spark, data_root, job, sql, key, which):
     folder = f"{data_root}/{which}"
-    assert_same(job(spark, folder), duck(folder, sql), key)
+    assert_same(job(spark, folder), duck(folder, sql), key, rel=1e-7)
