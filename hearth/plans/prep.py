@@ -109,5 +109,6 @@ APPLY_SCALER_SQL = "WITH " + ref.TRAINING_ROWS + ",\nstats AS (SELECT " + ", ".j
     f"avg({c}::DOUBLE) AS m_{c}, CASE WHEN stddev_pop({c}::DOUBLE) = 0 THEN 1.0 "
     f"ELSE stddev_pop({c}::DOUBLE) END AS s_{c}" for c in MODEL_FEATURES) + """ FROM training_rows)
 SELECT sale_id, """ + ", ".join(
-    f"({c}::DOUBLE - m_{c}) / s_{c} AS {c}" for c in MODEL_FEATURES) + """, price
-FROM training_rows, stats"""
+    f"({c}::DOUBLE - (SELECT m_{c} FROM stats)) / (SELECT s_{c} FROM stats) AS {c}"
+    for c in MODEL_FEATURES) + """, price
+FROM training_rows"""
