@@ -1,0 +1,33 @@
+"""Keyed upserts: newest wins whatever the batch order, replays change nothing."""
+
+import datetime as dt
+
+from hearth.operators.upsert import read_upserted, upsert_latest
+from hearth.plans.housing import Feeds
+from hearth.plans.ingest import HOUSE_COLUMNS
+from tests.compare import assert_same, duck
+from hearth.plans.ingest import UPSERT_HOUSE_VERSIONS_SQL
+
+
+def t(h):
+    return dt.datetime(2021, 1, 1, h)
+
+
+def test_older_batch_never_replaces_newer(spark, tmp_path):
+    path = str(tmp_path / "dim")
+    schema = "k long, at timestamp, v double"
+    upsert_latest(spark, path, spark.createDataFrame([(1, t(5), 5.0), (2, t(1), 1.0)], schema), ["k"], "at", 4)
+    upsert_latest(spark, path, spark.createDataFrame([(1, t(3), 3.0), (3, t(2), 2.0)], schema), ["k"], "at", 4)
+    upsert_latest(spark, path, spark.createDataFrame([(2, t(4), 4.0)], schema), ["k"], "at", 4)
+    got = sorted(tuple(r) for r in read_upserted(spark, path, ["k", "at", "v"]).collect())
+    assert got == [(1, t(5), 5.0), (2, t(4), 4.0), (3, t(2), 2.0)]
+
+
+def test_feed_merged_in_pieces_and_twice_equals_newest_versions(spark, sf01, tmp_path):
+    houses = Feeds(spark, sf01).houses
+    path = str(tmp_path / "houses")
+    late, early = houses.randomSplit([0.5, 0.5], seed=3)  # any split and order of arrival
+    for piece in (late, early, houses):
+        upsert_latest(spark, path, piece, ["house_id"], "updated_at", 8)
+    assert_same(read_upserted(spark, path, HOUSE_COLUMNS), duck(sf01, UPSERT_HOUSE_VERSIONS_SQL),
+                ["house_id"])
