@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearth.functions.dates import date_spine_between, in_year
 from hearth.functions.labels import age_band, location_label
 from hearth.operators.latest import latest_per_key
+from hearth.operators.sequence import with_next
 from hearth.operators.skew import split_left_join
 from hearth.plans import sql as ref
 from hearth.plans.features import feature_frames
@@ -429,12 +430,12 @@ def house_feature_history(spark: SparkSession, folder: str) -> DataFrame:
     One row per distinct (house_id, updated_at): the banded features of that version,
     valid_from = its updated_at, valid_to = the next version's updated_at (NULL for the
     current one) and is_current. Copies of a version collapse first (partial aggregate);
-    the per-house window then sees only a house's few versions.
+    the next version comes from a range-partitioned pass, so a house with very many
+    versions is still spread over several tasks.
     """
     houses = Feeds(spark, folder).houses
-    versions = latest_per_version(houses)
-    w = Window.partitionBy("house_id").orderBy("updated_at")
-    nxt = F.lead("updated_at").over(w)
+    versions = with_next(latest_per_version(houses), ["house_id"], ["updated_at"], ["updated_at"])
+    nxt = F.col("next_updated_at")
     return versions.select(
         "house_id", F.col("updated_at").alias("valid_from"), nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"), "med_inc", age_band("house_age").alias("house_age"),

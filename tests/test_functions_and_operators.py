@@ -206,3 +206,20 @@ def test_schema_mismatch_fails_before_reading(spark, tmp_path):
     bad.write.parquet(f"{tmp_path}/vacations.parquet")
     with pytest.raises(SchemaMismatch):
         read_feed(spark, str(tmp_path), "vacations")
+
+
+def test_with_next_matches_lead_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from hearth.operators.sequence import with_next
+    # One key holds most rows, so it spans several range partitions.
+    rows = [(0, i, float(i)) for i in range(400)] + [(k, j, float(k * 10 + j)) for k in range(1, 40)
+                                                     for j in range(3)] + [(None, 1, 1.0), (None, 2, 2.0)]
+    df = spark.createDataFrame(rows, "k long, o long, v double")
+    def key(r):
+        return tuple((v is None, v or 0) for v in r)
+    got = sorted((tuple(r) for r in with_next(df, ["k"], ["o"], ["v", "o"], partitions=7).select(
+        "k", "o", "next_v", "next_o").collect()), key=key)
+    w = Window.partitionBy("k").orderBy("o")
+    want = sorted((tuple(r) for r in df.select("k", "o", F.lead("v").over(w), F.lead("o").over(w))
+                   .collect()), key=key)
+    assert got == want
