@@ -9,7 +9,7 @@ ones (house, date and a positive price present).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,7 @@ class Feeds:
 
     spark: SparkSession
     folder: str
+    _read: dict = field(default_factory=dict, compare=False, repr=False)
 
     def __post_init__(self):
         # Every job starts here: pin the session settings the jobs rely on.
@@ -52,7 +53,9 @@ class Feeds:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_feed(self.spark, self.folder, name)
+        if name not in self._read:  # the schema check reads the footer once per feed
+            self._read[name] = read_feed(self.spark, self.folder, name)
+        return self._read[name]
 
     def hot_houses(self) -> DataFrame:
         """House ids with a large share of the sales feed (see :func:`sales_hot_houses`)."""
