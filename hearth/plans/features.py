@@ -25,11 +25,13 @@ def open_workspace(spark: SparkSession, job: str) -> Workspace:
     return ws
 
 
-def checked_current_houses(houses: DataFrame) -> DataFrame:
+def checked_current_houses(houses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current houses, failing when two different rows share a house's newest updated_at.
 
     One aggregate finds both the newest row (greatest values after updated_at)
     and the least row at the same updated_at; they differ only on such a tie.
+    Returns the current houses and the cached aggregate behind them, which the
+    caller unpersists once it has written them.
     """
     measures = list(current_houses(houses).columns[2:])
     newest = F.max(F.struct("updated_at", *measures))
@@ -43,16 +45,21 @@ def checked_current_houses(houses: DataFrame) -> DataFrame:
         raise PrimaryKeyViolation(
             f"house ids {[r.house_id for r in clash]} are NULL or have two different rows "
             "at their newest updated_at")
-    return agg.select("house_id", *[F.col(f"_n.{m}").alias(m) for m in ["updated_at", *measures]])
+    current = agg.select("house_id", *[F.col(f"_n.{m}").alias(m) for m in ["updated_at", *measures]])
+    return current, agg
+
 
 
 def publish_house_feature_table(spark: SparkSession, ws: Workspace, houses: DataFrame) -> str:
     name = f"{ws.features}.{HOUSE_FEATURE_TABLE}"
-    rows = house_feature_rows(checked_current_houses(houses))
+    current, cached = checked_current_houses(houses)
     # The check above already rejected NULL and repeated keys in the same aggregate.
-    create_feature_table(rows, name, ws.table_path(name), ["house_id"],
-                         "Current house versions: age band, location label and five measures",
-                         keys_checked=True)
+    try:
+        create_feature_table(house_feature_rows(current), name, ws.table_path(name), ["house_id"],
+                             "Current house versions: age band, location label and five measures",
+                             keys_checked=True)
+    finally:
+        cached.unpersist()
     return name
 
 

@@ -58,7 +58,7 @@ def test_epoch_jobs_read_partitioned_cache_without_shuffle(spark):
                                              "y": rng.normal(size=400)}))
     for rows_per_shard in (100, 1000):
         data = prepare_shards(df, "k", ["a"], "y", None, [0, 1], rows_per_shard=rows_per_shard)
-        step = data.frame.groupBy("_trial", "_shard").applyInPandas(
+        step = data.partitioned().groupBy("_trial", "_shard").applyInPandas(
             _step_function(None, ["a"], {}), _STEP_SCHEMA)
         top = plan_of(step).split("InMemoryRelation")[0]
         assert "Exchange" not in top

@@ -116,7 +116,7 @@ def test_wave_over_several_shards_trains_each_trial(spark):
     df = planted(spark, 2000, 3)
     data = prepare_shards(df, "k", ["a", "b"], "y", "hold", [0, 1], rows_per_shard=500)
     assert data.shards == 4 and not data.replicated
-    assert data.frame.count() == 2000  # no copy per trial
+    assert data.groups().count() == 2000  # no copy per trial
     states = {t: new_state(TrainConfig(hidden=(8, 8), learning_rate=lr, epochs=4, patience=None,
                                        seed=t), ["a", "b"])
               for t, lr in ((0, 0.01), (1, 0.003))}
