@@ -49,6 +49,14 @@ class Network:
     def flat(self) -> np.ndarray:
         return np.concatenate([a.ravel() for pair in zip(self.weights, self.biases) for a in pair])
 
+    def views(self, vec: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Weight and bias arrays that are views into the flat vector ``vec``."""
+        ws, bs, i = [], [], 0
+        for w, b in zip(self.weights, self.biases):
+            ws.append(vec[i:i + w.size].reshape(w.shape)); i += w.size
+            bs.append(vec[i:i + b.size]); i += b.size
+        return ws, bs
+
     def with_flat(self, vec: np.ndarray) -> "Network":
         ws, bs, i = [], [], 0
         for w, b in zip(self.weights, self.biases):
@@ -138,6 +146,24 @@ class Optimizer:
         b *= ADADELTA_RHO; b += (1 - ADADELTA_RHO) * upd * upd
         return params - self.learning_rate * upd
 
+    def update_inplace(self, params: np.ndarray, grad: np.ndarray, scratch: np.ndarray) -> None:
+        """The same step as :meth:`update`, written into ``params`` (``scratch`` is workspace)."""
+        self.step += 1.0
+        a, b = self.slots
+        if self.name == "Adam":
+            a *= ADAM_BETA1; a += (1 - ADAM_BETA1) * grad
+            b *= ADAM_BETA2; np.multiply(grad, grad, out=scratch); scratch *= (1 - ADAM_BETA2); b += scratch
+            lr_t = self.learning_rate * np.sqrt(1 - ADAM_BETA2 ** self.step) / (1 - ADAM_BETA1 ** self.step)
+            np.sqrt(b, out=scratch); scratch += ADAM_EPS
+            np.divide(a, scratch, out=scratch); scratch *= lr_t
+            params -= scratch
+            return
+        a *= ADADELTA_RHO; np.multiply(grad, grad, out=scratch); scratch *= (1 - ADADELTA_RHO); a += scratch
+        upd = np.sqrt(b + ADADELTA_EPS) / np.sqrt(a + ADADELTA_EPS) * grad
+        b *= ADADELTA_RHO; b += (1 - ADADELTA_RHO) * upd * upd
+        upd *= self.learning_rate
+        params -= upd
+
     def state(self) -> np.ndarray:
         return np.concatenate([[float(self.step)], *self.slots])
 
@@ -150,13 +176,45 @@ class Optimizer:
 
 def train_epoch(net: Network, opt: Optimizer, x: np.ndarray, y: np.ndarray, batch_size: int,
                 rng: np.random.Generator) -> tuple[Network, float]:
-    """One pass of shuffled mini-batches; returns the new network and the mean batch loss."""
-    params = net.flat()
+    """One pass of shuffled mini-batches; returns the new network and the mean batch loss.
+
+    Parameters, gradients and optimizer slots stay in flat vectors updated in
+    place; the layer matrices are views into them, so a step allocates little.
+    """
+    params = net.flat().copy()
+    grad = np.zeros_like(params)
+    scratch = np.empty_like(params)
+    ws, bs = net.views(params)
+    gws, gbs = net.views(grad)
+    relu = [a == "relu" for a in net.activations]
     order = rng.permutation(len(y))
-    losses = []
+    xs, ys = x[order], y[order]  # one copy per epoch; batches are contiguous views
+    total, batches = 0.0, 0
     for start in range(0, len(y), batch_size):
-        idx = order[start:start + batch_size]
-        loss, grad = net.with_flat(params).loss_and_grad(x[idx], y[idx])
-        losses.append(loss)
-        params = opt.update(params, grad)
-    return net.with_flat(params), float(np.mean(losses)) if losses else float("nan")
+        xb, yb = xs[start:start + batch_size], ys[start:start + batch_size]
+        hs, masks = [xb], []
+        h = xb
+        for w, b, r in zip(ws, bs, relu):
+            z = h @ w
+            z += b
+            if r:
+                mask = z > 0
+                z *= mask
+                masks.append(mask)
+            else:
+                masks.append(None)
+            h = z
+            hs.append(h)
+        err = h[:, 0] - yb
+        total += float(np.dot(err, err)) / len(yb)
+        batches += 1
+        delta = (2.0 / len(yb)) * err[:, None]
+        for i in range(len(ws) - 1, -1, -1):
+            if masks[i] is not None:
+                delta = delta * masks[i]
+            np.dot(hs[i].T, delta, out=gws[i])
+            np.sum(delta, axis=0, out=gbs[i])
+            if i:
+                delta = delta @ ws[i].T
+        opt.update_inplace(params, grad, scratch)
+    return net.with_flat(params), (total / batches) if batches else float("nan")
