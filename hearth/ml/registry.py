@@ -2,8 +2,8 @@
 
 A version row holds the name, version, stage, producing run, registration
 time, input names, scaler and layers (``weights[i][j]`` links input i to unit
-j). The registry is a Parquet table partitioned by name; registering appends
-one row with the next version number. Appends assume one writer per name.
+j). The registry is a Parquet table (a handful of rows per name); registering
+appends one row with the next version number. Appends assume one writer per name.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ def latest_per_stage(models: DataFrame) -> DataFrame:
 
 
 class ModelRegistry:
-    """Model versions stored as a Parquet table at ``path``, partitioned by name."""
+    """Model versions stored as a Parquet table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
