@@ -226,14 +226,20 @@ def holdout_frame(prepared: Prepared) -> DataFrame:
         "_hold", F.col("split") == "test")
 
 
+def search_shards(prepared: Prepared, seed: int = 0):
+    """Shard rows for a search: training rows fit, test rows are the scored hold-out."""
+    return prepare_shards(holdout_frame(prepared), KEY, prepared.features, LABEL, "_hold", [], seed)
+
+
 def run_trials(spark: SparkSession, prepared: Prepared, trials: Sequence, epochs: int = SEARCH_EPOCHS,
-               seed: int = 0) -> list[tuple]:
+               seed: int = 0, shards=None) -> list[tuple]:
     """Train one network per trial in the same jobs; returns (trial, hold-out MSE, status).
 
-    ``trials`` are :class:`hearth.ml.search.Trial` values.
+    ``trials`` are :class:`hearth.ml.search.Trial` values; ``shards`` (from
+    :func:`search_shards`) lets the waves of one search share their rows.
     """
-    data = prepare_shards(holdout_frame(prepared), KEY, prepared.features, LABEL, "_hold",
-                          [t.trial_id for t in trials], seed)
+    base = shards if shards is not None else search_shards(prepared, seed)
+    data = base.for_trials([t.trial_id for t in trials])
     states = {}
     for t in trials:
         config = TrainConfig(hidden=(t.dense_l1, t.dense_l2), optimizer=t.optimizer_name,
@@ -278,6 +284,7 @@ def tune_hyperparameters(spark: SparkSession, folder: str, max_evals: int = 30,
     stores = open_stores(spark, "tune_hyperparameters", feeds)
     experiment = f"{EXPERIMENT}/search"
     prepared = prepare(raw_feature_rows(feeds), RAW_FEATURES)
+    shards = search_shards(prepared, seed)
     finished: list[tuple] = []
     while len(finished) < max_evals:
         size = min(wave, max_evals - len(finished))
@@ -285,7 +292,7 @@ def tune_hyperparameters(spark: SparkSession, folder: str, max_evals: int = 30,
             batch = trials_from(sample_space(spark, size, seed))
         else:
             batch = tpe_propose([(t, loss) for t, loss, _ in finished], size, len(finished), seed)
-        finished += run_trials(spark, prepared, batch, epochs, seed)
+        finished += run_trials(spark, prepared, batch, epochs, seed, shards)
     table = trial_rows(spark, experiment, finished)
     stores.results.append("trials", table)
     best = min((loss for _, loss, status in finished if status == "ok"), default=None)
