@@ -19,7 +19,7 @@ TEST_SEED = 42
 VALIDATION_SEED = 43
 
 
-def checkpointed_training_set(spark: SparkSession, folder: str) -> DataFrame:
+def _checkpointed_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The training set written once to the checkpoint folder, so that the
     passes of a split read it instead of recomputing the joins."""
     return training_set(spark, Feeds(spark, folder)).checkpoint(eager=True)
@@ -28,14 +28,14 @@ def checkpointed_training_set(spark: SparkSession, folder: str) -> DataFrame:
 def train_test_split(spark: SparkSession, folder: str, test_size: float = 0.2,
                      seed: int = TEST_SEED) -> DataFrame:
     """'test' for exactly ceil(test_size * n) training-set rows, chosen by seed; else 'train'."""
-    rows = checkpointed_training_set(spark, folder)
+    rows = _checkpointed_training_set(spark, folder)
     return split_rows(rows.select("sale_id"), "sale_id", test_size, seed)
 
 
 def validation_split(spark: SparkSession, folder: str, fraction: float = 0.2,
                      seed: int = VALIDATION_SEED, test_seed: int = TEST_SEED) -> DataFrame:
     """Of the rows the test split marks 'train', exactly floor((1 - fraction) m) are 'fit'."""
-    rows = checkpointed_training_set(spark, folder)
+    rows = _checkpointed_training_set(spark, folder)
     split = split_rows(rows.select("sale_id"), "sale_id", 0.2, test_seed)
     train = split.where(F.col("split") == "train").select("sale_id").checkpoint(eager=True)
     return validation_rows(train, "sale_id", fraction, seed)
