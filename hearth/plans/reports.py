@@ -14,7 +14,7 @@ from hearth.plans import sql as ref
 from hearth.plans.features import feature_frames
 from hearth.plans.housing import (
     HOUSE_FEATURES, MODEL_FEATURES, SALE_YEAR, SCORE_END, SCORE_START, TRAIN_END, TRAIN_START,
-    Feeds, current_houses, current_sales, holiday_flags, training_rows,
+    Feeds, calendar, current_houses, current_sales, holiday_flags, training_rows,
     valid_current_sales, valid_sale)
 
 _US_PER_DAY = 86_400 * 1_000_000
@@ -480,3 +480,22 @@ stats AS (
 SELECT feature, train_mean, train_std, score_mean, score_std,
        CASE WHEN train_std <> 0 THEN (score_mean - train_mean) / train_std END AS shift
 FROM stats"""
+
+
+def sales_by_day_of_week(spark: SparkSession, folder: str, year: int = SALE_YEAR) -> DataFrame:
+    """Valid sales of ``year`` per weekday (Monday = 0): count, share of all and average price,
+    with the weekday looked up from the calendar (one year of days, broadcast)."""
+    feeds = Feeds(spark, folder)
+    cal = calendar(spark, year).select(F.col("cal_date").alias("sale_date"), "day_of_week")
+    sales = valid_current_sales(feeds.house_sales, year)
+    total = sales.agg(F.count(F.lit(1))).scalar()
+    return sales.join(F.broadcast(cal), "sale_date").groupBy("day_of_week").agg(
+        F.count(F.lit(1)).alias("sales"), (F.count(F.lit(1)) / total).alias("share"),
+        F.avg("price").alias("avg_price"))
+
+
+SALES_BY_DAY_OF_WEEK_SQL = "WITH " + ref.VALID_SALES + f""",
+v AS (SELECT * FROM valid_sales WHERE {ref.IN_2021})
+SELECT CAST(isodow(sale_date) - 1 AS BIGINT) AS day_of_week, count(*) AS sales,
+       count(*) / (SELECT count(*) FROM v) AS share, avg(price) AS avg_price
+FROM v GROUP BY 1"""

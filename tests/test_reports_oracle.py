@@ -27,6 +27,7 @@ CASES = [
     (reports.house_feature_history, reports.HOUSE_FEATURE_HISTORY_SQL, ["house_id", "valid_from"]),
     (reports.feature_drift_train_vs_score, reports.FEATURE_DRIFT_TRAIN_VS_SCORE_SQL, ["feature"]),
     (prep.apply_scaler, prep.APPLY_SCALER_SQL, ["sale_id"]),
+    (reports.sales_by_day_of_week, reports.SALES_BY_DAY_OF_WEEK_SQL, ["day_of_week"]),
 ]
 
 
