@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -50,20 +51,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``hearth`` importable in executor Python workers.
 
     Pandas UDFs and grouped-map functions are pickled by reference to their
-    module, so workers must import this package. When the checkpoint folder is
-    a local or mounted path, the package is zipped there and added with
-    ``addPyFile`` (Spark's file server hands it to executors); on a cluster
-    with object storage the package is expected to be installed on the nodes.
+    module, so workers must import this package. It is zipped on the driver and
+    handed to the executors by Spark's own file server (``addPyFile``).
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
-    base = checkpoint_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        return
-    folder = os.path.join(base.removeprefix("file:"), "hearth", "_package", uuid.uuid4().hex[:12])
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "hearth.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="hearth-"), "hearth.zip")
     root = os.path.dirname(os.path.abspath(__file__))
     with zipfile.ZipFile(target, "w") as zf:
         for dirpath, _, files in os.walk(root):
