@@ -64,10 +64,11 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
 
 def hash_words(data: np.ndarray, starts: np.ndarray,
                alphabet: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash each word of the texts; also return each text's first word and each word's last byte.
+    """Hash each word of the texts; also return each text's first word and each word's ending.
 
     ``alphabet`` says for each byte value whether it belongs to words. The
-    second array has one more entry than there are texts.
+    second array has one more entry than there are texts. An ending is a number made
+    of the word's last two bytes.
     """
     inside = alphabet[data]
     first = inside.copy()
@@ -83,7 +84,9 @@ def hash_words(data: np.ndarray, starts: np.ndarray,
     place = np.arange(len(letters)) - np.repeat(begins, lengths)
     codes = _BYTE_CODES[letters] * _powers(int(lengths.max()))[place]
     hashes = mix(np.add.reduceat(codes, begins) + lengths.astype(np.uint64))
-    return hashes, text_words, letters[begins + lengths - 1]
+    last = begins + lengths - 1
+    endings = _LOWER[letters[last]] + 256 * _LOWER[letters[np.maximum(last - 1, begins)]]
+    return hashes, text_words, endings
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
