@@ -33,7 +33,9 @@ END_CLASS, BEGIN_CLASS = HEAD_WORDS, CLASSES
 #: Every task holds the counts of words with at least this share of all tokens (so at most
 #: two million of them); counts of rarer words are joined.
 KNOWN_SHARE = 1 / 2_000_000
-WIDTH, NOISE, BATCH, STEP, ROUNDS = 16, 32, 2048, 0.1, 2
+#: Sum of squared slopes that a parameter starts from; it keeps the first steps short.
+CAUTION = 10.0
+WIDTH, NOISE, BATCH, STEP = 16, 16, 512, 0.15
 TEST_FOLD = 1
 
 
@@ -93,15 +95,19 @@ def contexts(classes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nd
     return one, two
 
 
+def split_parameters(flat: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Views of the flat array: maps of both context places, class vectors, class biases."""
+    before = (CLASSES + 1) * WIDTH
+    *tables, bias = np.split(flat, [before, 2 * before, 2 * before + CLASSES * WIDTH])
+    return *(table.reshape(-1, WIDTH) for table in tables), bias
+
+
 class LogBilinear:
-    """Context maps, class vectors and class biases in one flat array."""
+    """The network; all its parameters live in one flat array."""
 
     def __init__(self, flat: np.ndarray) -> None:
         self.flat = flat.astype(np.float32)
-        before = (CLASSES + 1) * WIDTH
-        parts = np.split(self.flat, [before, 2 * before, 2 * before + CLASSES * WIDTH])
-        self.one, self.two, self.out = [p.reshape(-1, WIDTH) for p in parts[:3]]
-        self.bias = parts[3]
+        self.one, self.two, self.out, self.bias = split_parameters(self.flat)
 
     @classmethod
     def fresh(cls, shares: np.ndarray) -> LogBilinear:
@@ -109,33 +115,32 @@ class LogBilinear:
         return cls(np.concatenate([flat, np.log(shares)]))
 
     def train(self, classes: np.ndarray, begins: np.ndarray, noise: np.ndarray,
-              memory: LogBilinear, rng: np.random.Generator) -> None:
-        """One pass of noise-contrastive estimation over the tokens; ``memory`` sums squared slopes."""
+              past: np.ndarray, rng: np.random.Generator) -> None:
+        """One pass of noise-contrastive estimation over the tokens.
+
+        Each parameter's steps shrink with ``past``, its sum of squared slopes.
+        """
         one, two = contexts(classes, begins)
         odds, steps = np.log(NOISE * noise).astype(np.float32), np.cumsum(noise)
+        cells = split_parameters(np.arange(len(self.flat)))
         for a in range(0, len(classes), BATCH):
             first, second, seen = one[a:a + BATCH], two[a:a + BATCH], classes[a:a + BATCH]
             drawn = np.minimum(np.searchsorted(steps, rng.random(NOISE)), CLASSES - 1)
             state = self.one[first] + self.two[second]
-            right = np.einsum("ij,ij->i", state, self.out[seen]) + self.bias[seen] - odds[seen]
-            wrong = state @ self.out[drawn].T + (self.bias[drawn] - odds[drawn])
-            right = 1 / (1 + np.exp(np.clip(right, -30, 30)))
-            wrong = -1 / (1 + np.exp(np.clip(-wrong, -30, 30)))
-            back = right[:, None] * self.out[seen] + wrong @ self.out[drawn]
-            self._climb("one", memory, first, back)
-            self._climb("two", memory, second, back)
-            both = np.concatenate([seen, drawn])
-            self._climb("out", memory, both, np.concatenate([right[:, None] * state, wrong.T @ state]))
-            self._climb("bias", memory, both, np.concatenate([right, wrong.sum(axis=0)]))
-
-    def _climb(self, name: str, memory: LogBilinear, rows: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        begins = np.flatnonzero(np.diff(rows, prepend=-1))
-        slopes, rows = np.add.reduceat(slopes[order], begins, axis=0), rows[begins]
-        past = getattr(memory, name)
-        past[rows] += slopes ** 2
-        getattr(self, name)[rows] += STEP * slopes / np.sqrt(past[rows] + 1e-6)
+            real, false = self.out[seen], self.out[drawn]
+            right = np.einsum("ij,ij->i", state, real) + self.bias[seen] - odds[seen]
+            wrong = state @ false.T + (self.bias[drawn] - odds[drawn])
+            right = 1 / (1 + np.exp(np.minimum(right, 30)))
+            wrong = -1 / (1 + np.exp(np.minimum(-wrong, 30)))
+            back = (right[:, None] * real + wrong @ false).ravel()
+            places = [cells[0][first], cells[1][second], cells[2][seen], cells[2][drawn],
+                      cells[3][seen], cells[3][drawn]]
+            slopes = [back, back, right[:, None] * state, wrong.T @ state, right, wrong.sum(axis=0)]
+            slope = np.bincount(np.concatenate([x.ravel() for x in places]),
+                                np.concatenate([x.ravel() for x in slopes]),
+                                len(self.flat)).astype(np.float32)
+            past += slope * slope
+            self.flat += STEP * slope / np.sqrt(past)
 
     def log_norms(self, keys: np.ndarray) -> np.ndarray:
         """Log of the sum over all classes for each pair of context classes."""
@@ -171,30 +176,27 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def train_model(docs: DataFrame, words: Vocabulary, shares: np.ndarray) -> LogBilinear:
-    """Pass over all documents ROUNDS times, averaging what the tasks learn by their tokens."""
-    model = LogBilinear.fresh(shares)
+    """Pass over all documents once, averaging what the tasks learn by their tokens."""
+    start = LogBilinear.fresh(shares).flat
     noise = shares / shares.sum()
-    for turn in range(ROUNDS):
-        start = model.flat
-
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, memory = LogBilinear(start.copy()), LogBilinear(np.full(len(start), 1e-2))
-            rng, tokens = np.random.default_rng(turn), 0
-            for batch in batches:
-                for _, codes, begins in encode_texts(batch.column(0)):
-                    own.train(words.find(codes)[1], begins, noise, memory, rng)
-                    tokens += len(codes)
-            if tokens:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(start))), pa.array(own.flat.astype(float) * tokens),
-                     pa.array(np.full(len(start), tokens))], names=["place", "value", "tokens"])
-
-        mean = (docs.select("text").mapInArrow(learn, "place long, value double, tokens long")
-                .groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow())
-        flat = start.copy()
-        flat[mean["place"].to_numpy()] = mean["value"].to_numpy()
-        model = LogBilinear(flat)
-    return model
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, past = LogBilinear(start.copy()), np.full(len(start), CAUTION, np.float32)
+        rng, tokens = np.random.default_rng(7), 0
+        for batch in batches:
+            for _, codes, begins in encode_texts(batch.column(0)):
+                own.train(words.find(codes)[1], begins, noise, past, rng)
+                tokens += len(codes)
+        if tokens:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(start))), pa.array(own.flat.astype(float) * tokens),
+                 pa.array(np.full(len(start), tokens))], names=["place", "value", "tokens"])
+
+    mean = (docs.select("text").mapInArrow(learn, "place long, value double, tokens long")
+            .groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow())
+    flat = start.copy()
+    flat[mean["place"].to_numpy()] = mean["value"].to_numpy()
+    return LogBilinear(flat)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
