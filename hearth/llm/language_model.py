@@ -35,7 +35,7 @@ END_CLASS, BEGIN_CLASS = HEAD_WORDS, CLASSES
 KNOWN_SHARE = 1 / 2_000_000
 #: Sum of squared slopes that a parameter starts from; it keeps the first steps short.
 CAUTION = 10.0
-WIDTH, NOISE, BATCH, STEP = 16, 16, 512, 0.15
+WIDTH, NOISE, BATCH, STEP = 16, 32, 256, 0.15
 TEST_FOLD = 1
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 _BYTES = np.arange(256)
 #: Space and the control characters from tab to carriage return separate words.
