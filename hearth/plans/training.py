@@ -197,7 +197,7 @@ def train_raw_features_model(spark: SparkSession, folder: str,
 
 def continue_training_run(spark: SparkSession, folder: str, version: int = 6,
                           name: str = MODEL_NAME, epochs: int = 35) -> DataFrame:
-    """Continue a stored model from its weights (and optimizer state, when stored).
+    """Continue a stored model from its weights, on all training rows (and optimizer state, when stored).
 
     The stored scaler and feature order are kept; the new fit is logged as a child
     of the stored model's run and registered as the next version.
@@ -205,7 +205,7 @@ def continue_training_run(spark: SparkSession, folder: str, version: int = 6,
     feeds = Feeds(spark, folder)
     stores = open_stores(spark, "continue_training_run", feeds)
     row, start = load_model(feeds.model_versions, name, version=version)
-    prepared = prepare(price_training_rows(spark, feeds), start.features)
+    prepared = prepare(price_training_rows(spark, feeds), start.features, validation=0.0)
     opt_state = stores.registry.optimizer_state(name, version)
     config = TrainConfig(hidden=tuple(w.shape[1] for w in start.weights[:-1]), epochs=epochs)
     _, _, preds, _ = train_and_log(spark, stores, prepared, config, name,
@@ -308,7 +308,7 @@ def tune_hyperparameters(spark: SparkSession, folder: str, max_evals: int = 30,
 def refit_and_register_best(spark: SparkSession, folder: str,
                             experiment: str = "/shared/house_price/e00000000",
                             epochs: int = 35) -> DataFrame:
-    """Refit a fresh network with a search's winning parameters and register it."""
+    """Refit a fresh network with a search's winning parameters, on all training rows, and register it."""
     feeds = Feeds(spark, folder)
     best = best_trials(feeds.trials).where(F.col("experiment") == experiment).collect()
     if not best:
@@ -317,7 +317,7 @@ def refit_and_register_best(spark: SparkSession, folder: str,
     stores = open_stores(spark, "refit_and_register_best", feeds)
     config = TrainConfig(hidden=(int(b.dense_l1), int(b.dense_l2)), optimizer=b.optimizer,
                          learning_rate=float(b.learning_rate), epochs=epochs)
-    prepared = prepare(raw_feature_rows(feeds), RAW_FEATURES)
+    prepared = prepare(raw_feature_rows(feeds), RAW_FEATURES, validation=0.0)
     _, version, preds, _ = train_and_log(spark, stores, prepared, config, RAW_MODEL_NAME,
                                          experiment=experiment,
                                          params={"best_trial": str(b.trial_id)})
@@ -329,8 +329,8 @@ def refit_and_register_best(spark: SparkSession, folder: str,
         "optimizer string, learning_rate double, test_mse double")
 
 
-def register_model_version(spark: SparkSession, folder: str, epochs: int = 3) -> DataFrame:
-    """Fit a price network briefly and register it as the next 'house_price' version.
+def register_model_version(spark: SparkSession, folder: str, epochs: int = 35) -> DataFrame:
+    """Fit a price network and register it as the next 'house_price' version.
 
     Returns the registry after the append: name, version and stage of every version.
     """
@@ -341,8 +341,8 @@ def register_model_version(spark: SparkSession, folder: str, epochs: int = 3) ->
     return stores.registry.table().select("name", "version", "stage")
 
 
-def log_training_run(spark: SparkSession, folder: str, epochs: int = 3) -> DataFrame:
-    """Fit briefly and append the run (parameters, history, test MSE, predictions).
+def log_training_run(spark: SparkSession, folder: str, epochs: int = 35) -> DataFrame:
+    """Fit a price network and append the run (parameters, history, test MSE, predictions).
 
     Returns the logged run's epochs with its test MSE, read back from the result tables.
     """

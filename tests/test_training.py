@@ -115,8 +115,8 @@ def test_wave_over_several_shards_trains_each_trial(spark):
     from hearth.ml.training import prepare_shards, run_wave
     df = planted(spark, 2000, 3)
     data = prepare_shards(df, "k", ["a", "b"], "y", "hold", [0, 1], rows_per_shard=500)
-    assert data.shards == 4 and not data.replicated
-    assert data.groups().count() == 2000  # no copy per trial
+    assert data.shards == 4
+    assert data.partitioned().count() == 2000  # no copy per trial
     states = {t: new_state(TrainConfig(hidden=(8, 8), learning_rate=lr, epochs=4, patience=None,
                                        seed=t), ["a", "b"])
               for t, lr in ((0, 0.01), (1, 0.003))}
@@ -125,3 +125,14 @@ def test_wave_over_several_shards_trains_each_trial(spark):
         assert st.epoch == 4 and all(h["val_loss"] is not None for h in st.history)
         assert st.history[-1]["loss"] < st.history[0]["loss"]
     assert states[0].history[-1]["loss"] != states[1].history[-1]["loss"]
+
+
+def test_raising_trial_spares_the_others(spark, monkeypatch):
+    from hearth.ml.training import prepare_shards, run_wave
+    data = prepare_shards(planted(spark, 400, 3), "k", ["a", "b"], "y", "hold", [0, 1], rows_per_shard=200)
+    states = {t: new_state(TrainConfig(hidden=(4, 4), epochs=2, patience=None, seed=t), ["a", "b"])
+              for t in (0, 1)}
+    states[1].config = TrainConfig(hidden=(4, 4), epochs=2, patience=None, batch_size="broken")
+    run_wave(spark, data, states)
+    assert math.isfinite(states[0].history[-1]["val_loss"])
+    assert not math.isfinite(states[1].history[-1]["val_loss"])
