@@ -29,16 +29,19 @@ def checked_current_houses(houses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current houses, failing when two different rows share a house's newest updated_at.
 
     One aggregate finds both the newest row (greatest values after updated_at)
-    and the least row at the same updated_at; they differ only on such a tie.
+    and the least row at the same updated_at; they differ only on such a tie. NULL
+    sorts below and NaN above all numbers, so the least row is found by turning
+    that order round for each measure.
     Returns the current houses and the cached aggregate behind them, which the
     caller unpersists once it has written them.
     """
     measures = list(current_houses(houses).columns[2:])
     newest = F.max(F.struct("updated_at", *measures))
-    least = F.max(F.struct("updated_at", *[(-F.col(m)).alias(m) for m in measures]))
+    least = F.max(F.struct("updated_at", *[F.struct(
+        F.col(m).isNull(), ~F.isnan(m), (-F.col(m)).alias("v")).alias(m) for m in measures]))
     agg = houses.groupBy("house_id").agg(newest.alias("_n"), least.alias("_l")).persist()
     tie = ~F.struct(F.col("_n.updated_at"), *[F.col(f"_n.{m}") for m in measures]).eqNullSafe(
-        F.struct(F.col("_l.updated_at"), *[(-F.col(f"_l.{m}")).alias(m) for m in measures]))
+        F.struct(F.col("_l.updated_at"), *[(-F.col(f"_l.{m}.v")).alias(m) for m in measures]))
     clash = agg.where(tie | F.col("house_id").isNull()).select("house_id").limit(5).collect()
     if clash:
         agg.unpersist()

@@ -72,7 +72,7 @@ def valid_sale(price: str = "price") -> Column:
 def current_sales(sales: DataFrame,
                   columns: Sequence[str] = ("house_id", "sale_date", "price", "channel")) -> DataFrame:
     """Per sale_id the row with the greatest recorded_at (copies collapse)."""
-    return latest_per_key(sales, ["sale_id"], "recorded_at", list(columns))
+    return latest_per_key(sales, ["sale_id"], "recorded_at", list(columns), ties_are_copies=True)
 
 
 def valid_current_sales(sales: DataFrame, year: int | None = None,
@@ -83,7 +83,7 @@ def valid_current_sales(sales: DataFrame, year: int | None = None,
 
 def current_houses(houses: DataFrame, columns: Sequence[str] = HOUSE_MEASURES) -> DataFrame:
     """Per house_id the version with the greatest updated_at."""
-    return latest_per_key(houses, ["house_id"], "updated_at", list(columns))
+    return latest_per_key(houses, ["house_id"], "updated_at", list(columns), ties_are_copies=True)
 
 
 def house_feature_rows(current: DataFrame) -> DataFrame:
@@ -135,9 +135,10 @@ def sales_hot_houses(sales: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def feature_lookups(house_table: str | DataFrame, date_table: str | DataFrame,
-                    hot: DataFrame | None = None) -> list[FeatureLookup]:
+                    hot: DataFrame | None = None,
+                    house_columns: Sequence[str] = HOUSE_FEATURES) -> list[FeatureLookup]:
     return [
-        FeatureLookup(house_table, HOUSE_FEATURES, ["house_id"], ["house_id"], hot_keys=hot),
+        FeatureLookup(house_table, house_columns, ["house_id"], ["house_id"], hot_keys=hot),
         FeatureLookup(date_table, DATE_FEATURES, ["sale_date"], ["cal_date"], broadcast=True),
     ]
 
@@ -163,7 +164,8 @@ def training_rows(sales: DataFrame, house_table: str | DataFrame, date_table: st
 
 def scoring_rows(sales: DataFrame, house_table: str | DataFrame, date_table: str | DataFrame,
                  start: str = SCORE_START, end: str = SCORE_END, valid_only: bool = True,
-                 hot: DataFrame | None = None) -> DataFrame:
+                 hot: DataFrame | None = None,
+                 house_columns: Sequence[str] = HOUSE_FEATURES) -> DataFrame:
     """Sales in [start, end] with keys kept, the same lookups, and the label when present.
 
     ``valid_only`` keeps valid sales; otherwise sales with a house and a date,
@@ -174,4 +176,4 @@ def scoring_rows(sales: DataFrame, house_table: str | DataFrame, date_table: str
         F.col("house_id").isNotNull() & F.col("sale_date").isNotNull())
     facts = (cur.where(F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
              .select("sale_id", "house_id", "sale_date", "price"))
-    return create_scoring_set(facts, feature_lookups(house_table, date_table, hot), LABEL)
+    return create_scoring_set(facts, feature_lookups(house_table, date_table, hot, house_columns), LABEL)

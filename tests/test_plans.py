@@ -4,8 +4,9 @@ import re
 
 
 from hearth.operators.relational import filter_date_range
-from hearth.plans import features, ingest
-from hearth.plans.housing import Feeds, sales_hot_houses, training_rows
+from hearth.plans import features, ingest, models
+from hearth.plans.housing import (
+    Feeds, current_houses, sales_hot_houses, training_rows, valid_current_sales)
 
 
 def plan_of(df) -> str:
@@ -58,8 +59,20 @@ def test_epoch_jobs_read_partitioned_cache_without_shuffle(spark):
                                              "y": rng.normal(size=400)}))
     for rows_per_shard in (100, 1000):
         data = prepare_shards(df, "k", ["a"], "y", None, [0, 1], rows_per_shard=rows_per_shard)
-        step = data.partitioned().groupBy("_trial", "_shard").applyInPandas(
+        step = data.partitioned().groupBy("_shard").applyInPandas(
             _step_function(None, ["a"], {}), _STEP_SCHEMA)
         top = plan_of(step).split("InMemoryRelation")[0]
         assert "Exchange" not in top
         data.release()
+
+
+def test_newest_row_needs_no_sort(spark, sf01):
+    feeds = Feeds(spark, sf01)
+    for frame in (valid_current_sales(feeds.house_sales), current_houses(feeds.houses)):
+        plan = plan_of(frame)
+        assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHash" not in plan
+
+
+def test_model_runs_once_per_row(spark, sf01):
+    for job in (models.observed_vs_predicted, models.top_residuals, models.prediction_error_by_segment):
+        assert plan_of(job(spark, sf01)).split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
