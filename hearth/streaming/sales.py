@@ -1,29 +1,30 @@
 """Streaming jobs over the feeds.
 
-The feeds are read with Structured Streaming's file source (new Parquet
-files in a folder are new rows). Results that must reflect the *newest* row
-of a key (a resubmitted sale, a newer house version) are kept with
-``foreachBatch`` upserts into hash-bucketed Parquet tables: each micro-batch
-rewrites only the buckets it touches, and replaying a batch after a restart
-changes nothing, so progress kept in the checkpoint plus idempotent upserts
-give exactly-once results. Purely additive results (rows per hour) use
-Spark's own stateful streaming aggregation.
+The feeds are read with Structured Streaming's file source (new Parquet files in a
+folder are new rows). What a stream has taken in is kept as one folder of rows per
+micro-batch. A batch that is processed again after a stop rewrites its own folder and
+no other, so a job may stop between any two writes and lose or repeat nothing; the
+newest row of each key is derived when the table is read. Rows per hour use Spark's
+own stateful streaming aggregation.
+
+Each job takes the folder that holds its state. Called again with the same folder, it
+goes on where it stopped; without one, it starts from the beginning in a new folder.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.functions.dates import in_year
 from hearth.ml.predict import predict_column
 from hearth.ml.registry import load_model
 from hearth.operators.latest import latest_per_key
 from hearth.operators.skew import split_left_join
-from hearth.operators.upsert import BUCKET, bucket_of, read_or_empty, upsert_latest
+from hearth.operators.upsert import read_or_empty
 from hearth.plans.housing import (
     HOUSE_FEATURES, MODEL_NAME, SALE_YEAR, Feeds, current_houses, date_feature_rows,
     house_feature_rows, valid_sale)
@@ -33,9 +34,6 @@ from hearth.session import new_run_folder
 from hearth.sources.feeds import SCHEMAS
 
 _US_PER_DAY = 86_400 * 1_000_000
-# Hash buckets of the upserted tables: a micro-batch rewrites only the buckets it
-# touches, so pick the count so that one bucket holds a few hundred MB.
-BUCKETS = 16
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str,
@@ -44,10 +42,28 @@ def feed_stream(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = f"{folder.rstrip('/')}/{name}.parquet"
-    if os.path.isfile(single.removeprefix("file:")):
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.isFile(where):  # the source reads folders, so pick the file out of its own
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}")
+    return reader.parquet(path)
+
+
+class BatchLog:
+    """The rows that a stream has taken in, one folder per micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before ``before``."""
+        rows = read_or_empty(self.spark, self.path,
+                             T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
@@ -69,64 +85,61 @@ def sales_state_rows(rows: DataFrame, year: int = SALE_YEAR) -> DataFrame:
                        rejection_reason(year).alias("reason"))
 
 
-class SalesIngest:
-    """Keeps current, clean and quarantine tables under ``root`` up to date from sales batches."""
+STATE_SCHEMA = T.StructType([
+    *[SCHEMAS["house_sales"][c] for c in ("sale_id", "house_id", "sale_date", "price", "recorded_at", "channel")],
+    T.StructField("reason", T.StringType())])
 
-    def __init__(self, spark: SparkSession, root: str, year: int = SALE_YEAR,
-                 buckets: int = BUCKETS):
-        self.spark, self.root, self.year = spark, root.rstrip("/"), year
-        self.buckets = buckets
-
-    @property
-    def current_path(self) -> str:
-        return f"{self.root}/current_sales"
 
-    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        rows = sales_state_rows(batch, self.year)
-        upsert_latest(self.spark, self.current_path, rows, ["sale_id"], "recorded_at", self.buckets)
+class SalesIngest:
+    """Takes sales in batch by batch and keeps clean and quarantine tables under ``root``."""
 
-    def current(self) -> DataFrame:
-        cols = ["sale_id", "house_id", "sale_date", "price", "recorded_at", "channel", "reason"]
-        return self.spark.read.parquet(self.current_path).select(*cols)
+    def __init__(self, spark: SparkSession, root: str, year: int = SALE_YEAR):
+        self.spark, self.root, self.year = spark, root.rstrip("/"), year
+        self.log = BatchLog(spark, f"{self.root}/received")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.write(latest_per_key(sales_state_rows(batch, self.year), ["sale_id"], "recorded_at"),
+                       batch_id)
+
+    def publish(self) -> None:
+        """Write both tables from all batches; a repeated call replaces them."""
+        current = latest_per_key(self.log.read(STATE_SCHEMA), ["sale_id"], "recorded_at").persist()
+        try:
+            current.where("reason is null").select(*CLEAN_SALES_COLUMNS).write.mode(
+                "overwrite").parquet(f"{self.root}/clean_sales")
+            current.where("reason is not null").select("sale_id", "recorded_at", "reason").write.mode(
+                "overwrite").parquet(f"{self.root}/quarantined_sales")
+        finally:
+            current.unpersist()
 
     def clean(self) -> DataFrame:
-        return self.current().where(F.col("reason").isNull()).select(*CLEAN_SALES_COLUMNS)
+        return self.spark.read.parquet(f"{self.root}/clean_sales")
 
     def quarantine(self) -> DataFrame:
-        return self.current().where(F.col("reason").isNotNull()).select(
-            "sale_id", "recorded_at", "reason")
-
+        return self.spark.read.parquet(f"{self.root}/quarantined_sales")
 
-def ingest_sales_stream(spark: SparkSession, source: str, root: str,
-                        max_files_per_trigger: int | None = None) -> SalesIngest:
-    """Run the sales ingest stream over ``source`` until it has caught up."""
-    ingest = SalesIngest(spark, root)
-    run_until_caught_up(feed_stream(spark, source, "house_sales", max_files_per_trigger),
-                        f"{root}/_checkpoint", ingest.apply)
-    return ingest
 
-
-def stream_ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_sales(spark: SparkSession, folder: str, state: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The clean sales table maintained from the sales feed read as a stream."""
     Feeds(spark, folder)
-    root = new_run_folder(spark, "stream_ingest_sales")
-    return ingest_sales_stream(spark, folder, root).clean()
+    ingest = SalesIngest(spark, state or new_run_folder(spark, "stream_ingest_sales"))
+    run_until_caught_up(feed_stream(spark, folder, "house_sales", max_files_per_trigger),
+                        f"{ingest.root}/_checkpoint", ingest.apply)
+    ingest.publish()
+    return ingest.clean()
 
 
 # -- house features -----------------------------------------------------------------------
 
-def stream_house_feature_updates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_house_feature_updates(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The house feature table kept current from the house feed read as a stream."""
     Feeds(spark, folder)
-    root = new_run_folder(spark, "stream_house_feature_updates")
-    versions = f"{root}/house_versions"
-    columns = [f.name for f in SCHEMAS["houses"].fields]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, versions, batch.select(*columns), ["house_id"], "updated_at", BUCKETS)
-
-    run_until_caught_up(feed_stream(spark, folder, "houses"), f"{root}/_checkpoint", apply)
-    return house_feature_rows(spark.read.parquet(versions))
+    root = state or new_run_folder(spark, "stream_house_feature_updates")
+    log = BatchLog(spark, f"{root}/house_versions")
+    run_until_caught_up(feed_stream(spark, folder, "houses"), f"{root}/_checkpoint",
+                        lambda batch, batch_id: log.write(current_houses(batch), batch_id))
+    return house_feature_rows(current_houses(log.read(SCHEMAS["houses"])))
 
 
 # -- daily totals with late rows ------------------------------------------------------------
@@ -149,68 +162,71 @@ def contribution(prefix: str, sign: int) -> list[Column]:
             ok.alias("_ok")]
 
 
+SALE_COLUMNS = ["sale_id", "house_id", "sale_date", "price", "recorded_at"]
+SALE_SCHEMA = T.StructType([SCHEMAS["house_sales"][c] for c in SALE_COLUMNS])
+DAILY_SCHEMA = T.StructType([T.StructField("sale_date", T.DateType()), T.StructField("sales", T.LongType()),
+                             T.StructField("total_price", T.DoubleType()),
+                             T.StructField("late_sales", T.LongType())])
+
+
 class DailySales:
-    """Per-day totals of valid current sales, amended by deltas as sales arrive or change."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
-        self.current_path, self.daily_path = f"{self.root}/current_sales", f"{self.root}/daily"
-
-    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        cols = ["sale_id", "house_id", "sale_date", "price", "recorded_at"]
-        new = latest_per_key(batch.select(*cols), ["sale_id"], "recorded_at", cols)
-        new = new.withColumn(BUCKET, bucket_of(["sale_id"], self.buckets))
-        stored = read_or_empty(self.spark, self.current_path, new.schema)
-        old = stored.join(F.broadcast(new.select(BUCKET).distinct()), BUCKET, "left_semi")
-        old = old.select(*[F.col(c).alias(f"o_{c}") for c in cols])
-        pair = new.join(old, new.sale_id == old.o_sale_id, "left")
-        newer = F.struct(*[F.col(c) for c in ["recorded_at", "house_id", "sale_date", "price"]])
-        older = F.struct(*[F.col(f"o_{c}") for c in ["recorded_at", "house_id", "sale_date", "price"]])
-        changed = pair.where(F.col("o_sale_id").isNull() | (newer > older)).checkpoint(eager=True)
-        plus = changed.select(*contribution("", 1))
-        minus = changed.where(F.col("o_sale_id").isNotNull()).select(*contribution("o_", -1))
-        deltas = plus.unionByName(minus).where(F.col("_ok")).drop("_ok")
-        upsert_latest(self.spark, self.current_path, changed.select(*cols), ["sale_id"],
-                      "recorded_at", self.buckets)
-        self._add(deltas)
-
-    def _add(self, deltas: DataFrame) -> None:
-        per_day = deltas.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in DAILY_COLUMNS[1:]])
-        per_day = per_day.withColumn(BUCKET, bucket_of(["sale_date"], self.buckets))
-        stored = read_or_empty(self.spark, self.daily_path, per_day.schema)
-        touched = per_day.select(BUCKET).distinct()
-        merged = (stored.join(F.broadcast(touched), BUCKET, "left_semi").unionByName(per_day)
-                  .groupBy("sale_date", BUCKET)
-                  .agg(*[F.sum(c).alias(c) for c in DAILY_COLUMNS[1:]]))
-        # Totals of a touched bucket are rewritten whole; a day with no sale left vanishes.
-        merged = merged.where(F.col("sales") > 0).select(*DAILY_COLUMNS, BUCKET).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.daily_path))
+    """Per-day totals of valid current sales, kept as the changes that each batch brings.
+
+    A batch's changes follow from its own rows and earlier batches alone, so they come
+    out the same when the batch is processed again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.received = BatchLog(spark, f"{self.root}/received")
+        self.changes = BatchLog(spark, f"{self.root}/changes")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def newest(rows: DataFrame) -> DataFrame:
+            return latest_per_key(rows.select(*SALE_COLUMNS), ["sale_id"], "recorded_at",
+                                  SALE_COLUMNS, ties_are_copies=True)
+
+        new = newest(batch)
+        earlier = self.received.read(SALE_SCHEMA, before=batch_id).join(
+            batch.select("sale_id").distinct(), "sale_id", "left_semi")
+        old = newest(earlier).select(*[F.col(c).alias(f"o_{c}") for c in SALE_COLUMNS])
+        changed = new.join(old, new.sale_id == old.o_sale_id, "left").where(
+            F.col("o_sale_id").isNull() | (F.col("recorded_at") > F.col("o_recorded_at"))).persist()
+        try:
+            plus = changed.select(*contribution("", 1))
+            minus = changed.where(F.col("o_sale_id").isNotNull()).select(*contribution("o_", -1))
+            self.changes.write(plus.unionByName(minus).where(F.col("_ok")).groupBy("sale_date").agg(
+                *[F.sum(c).alias(c) for c in DAILY_COLUMNS[1:]]), batch_id)
+            self.received.write(changed.select(*SALE_COLUMNS), batch_id)
+        finally:
+            changed.unpersist()
 
     def daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.daily_path).select(*DAILY_COLUMNS)
+        """The sum of all changes; a day whose last sale was withdrawn has no row."""
+        return (self.changes.read(DAILY_SCHEMA).groupBy("sale_date")
+                .agg(*[F.sum(c).alias(c) for c in DAILY_COLUMNS[1:]]).where(F.col("sales") > 0))
 
 
-def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, folder: str, state: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-day counts, price totals and late counts of valid current sales, from the stream."""
     Feeds(spark, folder)
-    root = new_run_folder(spark, "stream_daily_sales")
-    daily = DailySales(spark, root)
-    run_until_caught_up(feed_stream(spark, folder, "house_sales"), f"{root}/_checkpoint",
-                        daily.apply)
+    daily = DailySales(spark, state or new_run_folder(spark, "stream_daily_sales"))
+    run_until_caught_up(feed_stream(spark, folder, "house_sales", max_files_per_trigger),
+                        f"{daily.root}/_checkpoint", daily.apply)
     return daily.daily()
 
 
 # -- hourly feed volume -------------------------------------------------------------------
 
-def stream_feed_volume_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_volume_hourly(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Rows, invalid rows and the longest delivery delay per hour of arrival.
 
     A stateful streaming aggregation over one-hour tumbling windows; every row
     counts, so there is no watermark and the complete result is written each trigger.
     """
     Feeds(spark, folder)
-    root = new_run_folder(spark, "stream_feed_volume_hourly")
+    root = state or new_run_folder(spark, "stream_feed_volume_hourly")
     out = f"{root}/hourly"
     rows = feed_stream(spark, folder, "house_sales")
     delay_days = F.floor((F.unix_micros("recorded_at")
@@ -231,32 +247,39 @@ def stream_feed_volume_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- scoring as sales arrive ----------------------------------------------------------------
 
+SCORED_SCHEMA = T.StructType([
+    *[SCHEMAS["house_sales"][c] for c in ("sale_id", "recorded_at", "sale_date")],
+    T.StructField("scored", T.BooleanType()), T.StructField("predicted_price", T.DoubleType())])
+
+
 def stream_score_sales(spark: SparkSession, folder: str, stage: str = "Production",
-                       name: str = MODEL_NAME) -> DataFrame:
+                       name: str = MODEL_NAME, state: str | None = None) -> DataFrame:
     """One prediction per valid current sale of the year, kept current as the feed arrives."""
     feeds = Feeds(spark, folder)
-    root = new_run_folder(spark, "stream_score_sales")
-    state_path = f"{root}/scored_sales"
+    root = state or new_run_folder(spark, "stream_score_sales")
+    log = BatchLog(spark, f"{root}/scored_sales")
     _, net = load_model(feeds.model_versions, name, stage)
-    houses = house_feature_rows(current_houses(feeds.houses)).select("house_id", *HOUSE_FEATURES)
+    # Worked out once for all batches, like a published feature table.
+    houses = current_houses(feeds.houses, HOUSE_FEATURES).drop("updated_at").checkpoint()
     dates = date_feature_rows(spark, feeds.vacations).select(
         F.col("cal_date").alias("sale_date"), "month", "day_of_year")
     predicted = predict_column(spark, net)
     hot = feeds.hot_houses()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        cols = ["sale_id", "house_id", "sale_date", "price", "recorded_at"]
-        new = latest_per_key(batch.select(*cols), ["sale_id"], "recorded_at", cols)
+        new = latest_per_key(batch.select(*SALE_COLUMNS), ["sale_id"], "recorded_at",
+                             SALE_COLUMNS, ties_are_copies=True)
         keep = valid_sale() & in_year("sale_date", SALE_YEAR)
         # Hot house ids (a parcel with a large share of the feed) join by broadcast.
         scored = (split_left_join(new, houses, ["house_id"], hot)
                   .join(F.broadcast(dates), "sale_date", "left")
                   .select("sale_id", "recorded_at", "sale_date", keep.alias("scored"),
                           F.when(keep, predicted).alias("predicted_price")))
-        upsert_latest(spark, state_path, scored, ["sale_id"], "recorded_at", BUCKETS)
+        log.write(scored, batch_id)
 
     run_until_caught_up(feed_stream(spark, folder, "house_sales"), f"{root}/_checkpoint", apply)
-    return (spark.read.parquet(state_path).where(F.coalesce("scored", F.lit(False)))
+    scored = latest_per_key(log.read(SCORED_SCHEMA), ["sale_id"], "recorded_at", ties_are_copies=True)
+    return (scored.where(F.coalesce("scored", F.lit(False)))
             .select("sale_id", "sale_date", "predicted_price"))
 
 

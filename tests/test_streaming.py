@@ -1,5 +1,7 @@
 """Streaming jobs end in the same tables as their batch definitions."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,11 +53,47 @@ def test_stream_scores_match_batch_scoring(spark, sf01):
     assert got.groupBy("sale_id").count().where(F.col("count") > 1).count() == 0
 
 
-def test_replayed_batch_changes_nothing(spark, sf01, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("ingest"))
-    ing = sales.SalesIngest(spark, root)
-    feed = Feeds(spark, sf01).house_sales
-    ing.apply(feed)
-    first = ing.clean().collect()
-    ing.apply(feed)  # a batch replayed after a restart
-    assert sorted(first) == sorted(ing.clean().collect())
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+def stop_at(monkeypatch, nth):
+    """Let the ``nth`` write of a stream's batch die before it begins; later ones work."""
+    calls, write = [], sales.BatchLog.write
+
+    def dying(self, rows, batch_id):
+        calls.append(batch_id)
+        if len(calls) == nth:
+            raise Stopped()
+        write(self, rows, batch_id)
+    monkeypatch.setattr(sales.BatchLog, "write", dying)
+
+
+@pytest.mark.parametrize("job, sql, key, writes", [
+    (sales.stream_ingest_sales, ingest.INGEST_SALES_FEED_SQL, "sale_id", 2),
+    (sales.stream_daily_sales, sales.DAILY_SALES_SQL, "sale_date", 4)])
+def test_stream_survives_a_stop_between_any_writes(spark, data_root, tmp_path, monkeypatch, job, sql, key, writes):
+    folder = f"{data_root}/sf0.001"
+    rows = Feeds(spark, folder).house_sales.repartitionByRange(3, "recorded_at")
+    rows.write.parquet(str(tmp_path / "house_sales.parquet"))  # a feed of part files
+    for nth in range(1, writes + 1):
+        state = str(tmp_path / f"state{nth}")
+        with monkeypatch.context() as patch:
+            stop_at(patch, nth)
+            with pytest.raises(Exception, match="Stopped"):
+                job(spark, str(tmp_path), state, 1)
+        assert_same(job(spark, str(tmp_path), state, 1), duck(folder, sql), [key], rel=1e-9)
+
+
+def test_day_without_sales_disappears(spark, tmp_path):
+    daily = sales.DailySales(spark, str(tmp_path))
+    day, at = dt.date(2021, 3, 1), dt.datetime(2021, 3, 2)
+
+    def batch(price, hours):
+        return spark.createDataFrame([(1, 5, day, price, at + dt.timedelta(hours=hours))], sales.SALE_SCHEMA)
+
+    daily.apply(batch(2.0, 0), 0)
+    assert [tuple(r) for r in daily.daily().collect()] == [(day, 1, 2.0, 0)]
+    daily.apply(batch(None, 5), 1)  # the sale is withdrawn
+    daily.apply(batch(None, 5), 1)  # and the batch repeated after a restart
+    assert daily.daily().count() == 0
