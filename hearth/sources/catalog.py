@@ -11,10 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 PRIMARY_KEY_PROP = "hearth.primary_key"
 DESCRIPTION_PROP = "hearth.description"
@@ -45,12 +43,6 @@ def load_dataset(spark: SparkSession, path: str, features: Sequence[str], label:
     return spark.read.parquet(path).select(*features, label)
 
 
-def from_pandas(spark: SparkSession, pdf: pd.DataFrame,
-                schema: T.StructType | str | None = None) -> DataFrame:
-    """A local frame as a distributed table (Arrow transfer), types inferred if no schema."""
-    return spark.createDataFrame(pdf, schema=schema)
-
-
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 

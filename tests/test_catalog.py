@@ -4,13 +4,13 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from hearth.sources.catalog import (
-    create_database, drop_database, from_pandas, list_tables, load_dataset, save_table, scan_table)
+    create_database, drop_database, list_tables, load_dataset, save_table, scan_table)
 
 
 def test_table_round_trip_and_drop(spark, tmp_path):
     create_database(spark, "cat_test", f"{tmp_path}/cat_test.db")
     create_database(spark, "cat_test", f"{tmp_path}/cat_test.db")  # repeatable
-    df = from_pandas(spark, pd.DataFrame({"k": [1, 2, 3], "v": [0.5, 1.5, None]}))
+    df = spark.createDataFrame(pd.DataFrame({"k": [1, 2, 3], "v": [0.5, 1.5, None]}))
     save_table(df, "cat_test.t", f"{tmp_path}/t")
     save_table(df.where(F.col("k") > 1), "cat_test.t", f"{tmp_path}/t")  # full replace
     df.createOrReplaceTempView("not_listed")
