@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.operators.skew import split_left_join
 from hearth.plans.housing import (
     HOUSE_FEATURES, SALE_YEAR, SCORE_END, SCORE_START, TRAIN_END, TRAIN_START, Feeds, current_houses,
-    date_feature_rows, house_feature_rows, scoring_rows, training_rows)
+    date_feature_rows, house_feature_rows, scoring_rows, training_rows, valid_current_sales)
 from hearth.plans import sql as ref
 from hearth.session import new_run_folder
 from hearth.sources.catalog import (
@@ -128,6 +129,67 @@ def build_scoring_set(spark: SparkSession, folder: str, start: str = SCORE_START
                         hot=feeds.hot_houses())
 
 
+def point_in_time_training_set(spark: SparkSession, folder: str, start: str = TRAIN_START,
+                               end: str = TRAIN_END) -> DataFrame:
+    """The training set with each sale's house features as known when the sale was recorded.
+
+    A house's few versions travel as one array, so a sale never meets them as rows of
+    its own, and houses with very many sales are joined by broadcast.
+    """
+    feeds = Feeds(spark, folder)
+    versions = feeds.houses.groupBy("house_id").agg(
+        F.collect_set(F.struct("updated_at", *HOUSE_FEATURES)).alias("versions"))
+    sales = valid_current_sales(feeds.house_sales).where(
+        F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    known = F.array_max(F.filter("versions", lambda v: v["updated_at"] <= F.col("recorded_at")))
+    return (split_left_join(sales, versions, ["house_id"], feeds.hot_houses())
+            .withColumn("known", known)
+            .select("sale_id", *[F.col(f"known.{c}").alias(c) for c in HOUSE_FEATURES],
+                    F.month("sale_date").cast("bigint").alias("month"),
+                    F.dayofyear("sale_date").cast("bigint").alias("day_of_year"), "price"))
+
+
+def feature_table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, newest source time and lag behind the sales feed of both feature tables.
+
+    The tables are published first. The lag is in whole seconds, rounded down, and NULL
+    for the calendar, whose source carries no times.
+    """
+    feeds = Feeds(spark, folder)
+    ws = open_workspace(spark, "feature_table_freshness")
+    house_table = publish_house_feature_table(spark, ws, feeds.houses)
+    date_table = publish_date_feature_table(spark, ws, feeds.vacations)
+    issued = feeds.houses.agg(F.max("updated_at")).scalar()
+    fed = feeds.house_sales.agg(F.max("recorded_at")).scalar()
+    tables = [(HOUSE_FEATURE_TABLE, house_table, issued),
+              (DATE_FEATURE_TABLE, date_table, F.lit(None).cast("timestamp"))]
+    sizes = [spark.table(table).agg(F.count("*").alias("rows")).select(
+        F.lit(name).alias("feature_table"), "rows", source.alias("newest_source_at"))
+        for name, table, source in tables]
+    lag = F.unix_micros(fed) - F.unix_micros("newest_source_at")
+    return sizes[0].unionByName(sizes[1]).withColumn(
+        "lag_seconds", F.floor(lag / 1_000_000).cast("bigint"))
+
+
+POINT_IN_TIME_TRAINING_SET_SQL = "WITH " + ref.CURRENT_SALES + """,
+known AS (SELECT s.sale_id, h.* FROM current_sales s JOIN houses h
+          ON h.house_id = s.house_id AND h.updated_at <= s.recorded_at
+          QUALIFY row_number() OVER (PARTITION BY s.sale_id ORDER BY h.updated_at DESC) = 1)
+SELECT s.sale_id, k.med_inc, k.ave_rooms, k.ave_bedrms, k.population, k.ave_occup,
+       CAST(month(s.sale_date) AS BIGINT) AS month,
+       CAST(dayofyear(s.sale_date) AS BIGINT) AS day_of_year, s.price
+FROM current_sales s LEFT JOIN known k USING (sale_id)
+WHERE s.house_id IS NOT NULL AND s.price > 0 AND CAST(s.price AS VARCHAR) NOT IN ('nan', '-nan')
+      AND s.sale_date BETWEEN DATE '2021-01-06' AND DATE '2021-06-30'"""
+
+FEATURE_TABLE_FRESHNESS_SQL = """
+WITH fed AS (SELECT max(recorded_at) AS at FROM house_sales),
+newest AS (SELECT max(updated_at) AS at, count(DISTINCT house_id) AS n FROM houses)
+SELECT 'house_features' AS feature_table, n AS rows, newest.at AS newest_source_at,
+       CAST(floor((epoch_us(fed.at) - epoch_us(newest.at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM newest, fed
+UNION ALL SELECT 'date_features', 365, NULL, NULL"""
+
 TRAINING_SET_SQL = "WITH " + ref.TRAINING_ROWS + "\nSELECT * FROM training_rows"
 
 SCORING_SET_SQL = "WITH " + ref.CURRENT_SALES + ",\n" + ref.CURRENT_HOUSES + """
