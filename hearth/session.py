@@ -20,6 +20,8 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows can hold whole documents, so a batch for Python has few of them.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
