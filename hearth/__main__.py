@@ -11,11 +11,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from hearth.plans import features, ingest, models, prep, reports, runs, star, training, trials
+from hearth.plans import (
+    cycle, features, ingest, models, neighbourhood, prep, reports, runs, star, training, trials)
 from hearth.session import build_session
 from hearth.streaming import sales
 
-MODULES = (features, ingest, models, prep, reports, runs, star, training, trials, sales)
+MODULES = (cycle, features, ingest, models, neighbourhood, prep, reports, runs, star, training, trials, sales)
 
 
 def jobs() -> dict:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.ml.network import Network
+from hearth.ml.registry import load_model
 
 
 def predict_column(spark: SparkSession, net: Network, inputs: list[Column | str] | None = None) -> Column:
@@ -37,8 +38,14 @@ def predict(df: DataFrame, net: Network, output: str = "predicted_price") -> Dat
     return df.withColumn(output, predict_column(df.sparkSession, net))
 
 
-def model_udf(spark: SparkSession, net: Network):
-    """A column function ``f(*cols)`` applying ``net``, for use in any projection."""
+def stored_model(models: DataFrame, name: str, stage: str | None = None, version: int | None = None):
+    """A registered model as a column function, for use on any table that has its features.
+
+    ``models`` is a registry's table. Called without columns, the function reads the
+    features by their names; otherwise the columns stand in the model's feature order.
+    """
+    _, net = load_model(models, name, stage, version)
+
     def apply(*cols: Column | str) -> Column:
-        return predict_column(spark, net, list(cols))
+        return predict_column(models.sparkSession, net, list(cols))
     return apply

@@ -90,7 +90,9 @@ class ModelRegistry:
             return self.spark.createDataFrame([], MODEL_SCHEMA)
 
     def seed_from(self, versions: DataFrame) -> "ModelRegistry":
-        """Start the registry from delivered version records (each (name, version) once)."""
+        """Start an empty registry from delivered version records (each (name, version) once)."""
+        if not self.table().isEmpty():
+            return self
         dedup = versions.dropDuplicates(["name", "version"])
         dedup.select(*MODEL_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
         return self
@@ -123,6 +125,15 @@ class ModelRegistry:
             "name string, version bigint, state array<double>").write.mode("append").parquet(
             self.path + "_optimizer")
 
+    def promote(self, name: str, version: int) -> None:
+        """Put one version into Production and archive the others there; all else stays."""
+        ours = F.col("name") == name
+        stage = (F.when(ours & (F.col("version") == version), "Production")
+                 .when(ours & (F.col("stage") == "Production"), "Archived").otherwise(F.col("stage")))
+        # Cut lineage: the new table must not read the files it replaces.
+        changed = self.table().withColumn("stage", stage).checkpoint(eager=True)
+        changed.write.mode("overwrite").parquet(self.path)
+
     def delete(self, name: str) -> int:
         """Remove every version of ``name``; returns how many were removed."""
         current = self.table()

@@ -18,9 +18,12 @@ HOUSE_FEATURE_TABLE = "house_features"
 DATE_FEATURE_TABLE = "date_features"
 
 
-def open_workspace(spark: SparkSession, job: str) -> Workspace:
-    """A fresh workspace for one run of ``job`` with its three namespaces created."""
-    ws = Workspace(new_run_folder(spark, job))
+def open_workspace(spark: SparkSession, job: str, folder: str | None = None) -> Workspace:
+    """The workspace in ``folder``, or a fresh one for this run of ``job``, with its namespaces.
+
+    Jobs that are given the same folder share its tables, run records and models.
+    """
+    ws = Workspace(folder or new_run_folder(spark, job))
     for db in ws.namespaces():
         create_database(spark, db, ws.path(f"{db}.db"))
     return ws
@@ -136,7 +139,11 @@ def point_in_time_training_set(spark: SparkSession, folder: str, start: str = TR
     A house's few versions travel as one array, so a sale never meets them as rows of
     its own, and houses with very many sales are joined by broadcast.
     """
-    feeds = Feeds(spark, folder)
+    return point_in_time_rows(Feeds(spark, folder), start, end).drop("sale_date", "recorded_at")
+
+
+def point_in_time_rows(feeds: Feeds, start: str, end: str) -> DataFrame:
+    """The rows of :func:`point_in_time_training_set` with the sale's date and arrival beside them."""
     versions = feeds.houses.groupBy("house_id").agg(
         F.collect_set(F.struct("updated_at", *HOUSE_FEATURES)).alias("versions"))
     sales = valid_current_sales(feeds.house_sales).where(
@@ -146,7 +153,8 @@ def point_in_time_training_set(spark: SparkSession, folder: str, start: str = TR
             .withColumn("known", known)
             .select("sale_id", *[F.col(f"known.{c}").alias(c) for c in HOUSE_FEATURES],
                     F.month("sale_date").cast("bigint").alias("month"),
-                    F.dayofyear("sale_date").cast("bigint").alias("day_of_year"), "price"))
+                    F.dayofyear("sale_date").cast("bigint").alias("day_of_year"), "price",
+                    "sale_date", "recorded_at"))
 
 
 def feature_table_freshness(spark: SparkSession, folder: str) -> DataFrame:

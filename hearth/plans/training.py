@@ -123,9 +123,10 @@ class Stores:
     registry: ModelRegistry
 
 
-def open_stores(spark: SparkSession, job: str, feeds: Feeds, seed_runs: bool = False) -> Stores:
-    """A workspace with a result store and a registry seeded from the delivered versions."""
-    ws = open_workspace(spark, job)
+def open_stores(spark: SparkSession, job: str, feeds: Feeds, seed_runs: bool = False,
+                workspace: str | None = None) -> Stores:
+    """A workspace with a result store and a registry that starts from the delivered versions."""
+    ws = open_workspace(spark, job, workspace)
     results = ResultStore(spark, ws.path("results"))
     if seed_runs:
         results.import_runs(feeds.runs, feeds.run_history)
@@ -172,13 +173,14 @@ def raw_feature_rows(feeds: Feeds) -> DataFrame:
 
 
 def train_price_model(spark: SparkSession, folder: str, config: TrainConfig = TrainConfig(),
-                      state_path: str | None = None, on_epoch_end=None) -> DataFrame:
+                      state_path: str | None = None, on_epoch_end=None,
+                      workspace: str | None = None) -> DataFrame:
     """Split, scale, fit the 20-20-1 network with early stopping, evaluate, log and register.
 
     Returns the test rows with observed and predicted price and the residual.
     """
     feeds = Feeds(spark, folder)
-    stores = open_stores(spark, "train_price_model", feeds)
+    stores = open_stores(spark, "train_price_model", feeds, workspace=workspace)
     prepared = prepare(price_training_rows(spark, feeds), MODEL_FEATURES)
     _, _, preds, _ = train_and_log(spark, stores, prepared, config, MODEL_NAME,
                                    state_path=state_path, on_epoch_end=on_epoch_end)
@@ -196,15 +198,16 @@ def train_raw_features_model(spark: SparkSession, folder: str,
 
 
 def continue_training_run(spark: SparkSession, folder: str, version: int = 6,
-                          name: str = MODEL_NAME, epochs: int = 35) -> DataFrame:
+                          name: str = MODEL_NAME, epochs: int = 35,
+                          workspace: str | None = None) -> DataFrame:
     """Continue a stored model from its weights, on all training rows (and optimizer state, when stored).
 
     The stored scaler and feature order are kept; the new fit is logged as a child
     of the stored model's run and registered as the next version.
     """
     feeds = Feeds(spark, folder)
-    stores = open_stores(spark, "continue_training_run", feeds)
-    row, start = load_model(feeds.model_versions, name, version=version)
+    stores = open_stores(spark, "continue_training_run", feeds, workspace=workspace)
+    row, start = load_model(stores.registry.table(), name, version=version)
     prepared = prepare(price_training_rows(spark, feeds), start.features, validation=0.0)
     opt_state = stores.registry.optimizer_state(name, version)
     config = TrainConfig(hidden=tuple(w.shape[1] for w in start.weights[:-1]), epochs=epochs)
