@@ -8,6 +8,7 @@ paragraphs, list items with markers, and tables with aligned columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -18,7 +19,8 @@ from pyspark.sql.types import StringType
 
 from hearth.session import configure
 
-TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+#: A tag with its attributes, whose quoted values may hold ``>``; one without an end takes the rest.
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)"
                  r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?", re.S)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {"script", "style", "template", "textarea", "title", "noscript", "iframe", "xmp"}
@@ -36,6 +38,8 @@ IMPLIED = [
     ({"tbody", "thead", "tfoot"}, {"tbody", "thead", "tfoot"}, {"table"}),
 ]
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: Elements nested deeper than this become siblings, as in browsers.
+DEPTH = 512
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -98,6 +102,7 @@ class Page:
 
     def __init__(self) -> None:
         self.open = [Element("", True, Flow())]
+        self.tags: Counter[str] = Counter()
 
     def text(self, text: str) -> None:
         top = self.open[-1]
@@ -113,8 +118,8 @@ class Page:
 
     def start(self, tag: str, attributes: str) -> None:
         for tags, ends, limits in IMPLIED:
-            if tag in tags:
-                for element in reversed(self.open[1:]):
+            if tag in tags and any(self.tags[end] for end in ends):
+                for element in reversed(self.open):
                     if element.tag in ends:
                         self.end(element.tag)
                         break
@@ -128,21 +133,25 @@ class Page:
             top.flow.end_line(2 if tag in SPACED else 1)
         if tag in VOID:
             return
-        element = Element(tag, seen, top.flow)
+        if len(self.open) > DEPTH:
+            self.close()
+        element = Element(tag, seen, self.open[-1].flow)
         if seen and tag == "table":
             element.rows = []
         elif seen and tag in ("td", "th", "li", "blockquote"):
             element.flow = Flow()
         self.open.append(element)
+        self.tags[tag] += 1
 
     def end(self, tag: str) -> None:
         """Close the innermost open ``tag`` with all it holds; without one, do nothing."""
-        if any(element.tag == tag for element in reversed(self.open[1:])):
+        if self.tags[tag]:
             while self.close() != tag:
                 pass
 
     def close(self) -> str:
         done = self.open.pop()
+        self.tags[done.tag] -= 1
         if not done.seen:
             return done.tag
         flow = self.open[-1].flow
