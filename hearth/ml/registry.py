@@ -2,8 +2,10 @@
 
 A version row holds the name, version, stage, producing run, registration
 time, input names, scaler and layers (``weights[i][j]`` links input i to unit
-j). The registry is a Parquet table (a handful of rows per name); registering
-appends one row with the next version number. Appends assume one writer per name.
+j). The registry is a Parquet table (a handful of rows per name) that is only ever
+appended to: a new version or a changed stage is one more row, and the newest row of
+a version counts. Version numbers are never used again. Appends assume one writer per
+name.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from hearth.ml.network import Network
@@ -20,6 +23,9 @@ from hearth.sources.feeds import SCHEMAS
 
 STAGES = ("None", "Staging", "Production", "Archived")
 MODEL_SCHEMA = SCHEMAS["model_versions"]
+#: The stage written for a version that was deleted.
+DELETED = "Deleted"
+LOG_SCHEMA = T.StructType([*MODEL_SCHEMA.fields, T.StructField("logged_at", T.TimestampType())])
 
 
 class ModelNotFound(LookupError):
@@ -83,22 +89,32 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def table(self) -> DataFrame:
+    def _log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(MODEL_SCHEMA).parquet(self.path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
         except AnalysisException:  # the registry has no version yet
-            return self.spark.createDataFrame([], MODEL_SCHEMA)
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _append(self, rows: DataFrame) -> None:
+        (rows.select(*MODEL_SCHEMA.fieldNames(), F.lit(dt.datetime.now(dt.timezone.utc)).alias("logged_at"))
+         .write.mode("append").parquet(self.path))
+
+    def table(self) -> DataFrame:
+        """Every version with its present stage."""
+        newest = self._log().groupBy("name", "version").agg(
+            F.max_by(F.struct(*MODEL_SCHEMA.fieldNames()), "logged_at").alias("row"))
+        return newest.select("row.*").where(~F.col("stage").eqNullSafe(DELETED))
 
     def seed_from(self, versions: DataFrame) -> "ModelRegistry":
         """Start an empty registry from delivered version records (each (name, version) once)."""
         if not self.table().isEmpty():
             return self
         dedup = versions.dropDuplicates(["name", "version"])
-        dedup.select(*MODEL_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
+        self._append(dedup)
         return self
 
     def next_version(self, name: str) -> int:
-        top = self.table().where(F.col("name") == name).agg(F.max("version")).collect()[0][0]
+        top = self._log().where(F.col("name") == name).agg(F.max("version")).collect()[0][0]
         return int(top or 0) + 1
 
     def register(self, name: str, net: Network, run_id: str, stage: str = "None") -> int:
@@ -107,7 +123,7 @@ class ModelRegistry:
         version = self.next_version(name)
         row = {"name": name, "version": version, "stage": stage, "run_id": run_id,
                "registered_at": dt.datetime.now(dt.timezone.utc), **network_to_fields(net)}
-        self.spark.createDataFrame([row], MODEL_SCHEMA).write.mode("append").parquet(self.path)
+        self._append(self.spark.createDataFrame([row], MODEL_SCHEMA))
         return version
 
     def optimizer_state(self, name: str, version: int):
@@ -127,21 +143,16 @@ class ModelRegistry:
 
     def promote(self, name: str, version: int) -> None:
         """Put one version into Production and archive the others there; all else stays."""
-        ours = F.col("name") == name
-        stage = (F.when(ours & (F.col("version") == version), "Production")
-                 .when(ours & (F.col("stage") == "Production"), "Archived").otherwise(F.col("stage")))
-        # Cut lineage: the new table must not read the files it replaces.
-        changed = self.table().withColumn("stage", stage).checkpoint(eager=True)
-        changed.write.mode("overwrite").parquet(self.path)
+        stage = (F.when(F.col("version") == version, "Production")
+                 .when(F.col("stage") == "Production", "Archived").otherwise(F.col("stage")))
+        self._append(self.table().where(F.col("name") == name).withColumn("stage", stage))
 
     def delete(self, name: str) -> int:
         """Remove every version of ``name``; returns how many were removed."""
-        current = self.table()
-        before = current.count()
-        kept = current.where(F.col("name") != name).checkpoint(eager=True)
-        removed = before - kept.count()
+        ours = self.table().where(F.col("name") == name)
+        removed = ours.count()
         if removed:
-            kept.write.mode("overwrite").parquet(self.path)
+            self._append(ours.withColumn("stage", F.lit(DELETED)))
         return removed
 
     def load(self, name: str, stage: str | None = None, version: int | None = None) -> Network:

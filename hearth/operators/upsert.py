@@ -1,11 +1,8 @@
 """Keyed upserts into Parquet tables without MERGE.
 
-The target is partitioned by a hash bucket of its key. An upsert reads only
-the buckets the new rows touch, keeps the newest row per key among the stored
-and the new rows, cuts the lineage with ``checkpoint()`` (the result must not
-depend on the files it replaces), and overwrites just those buckets with
-dynamic partition overwrite. Replaying the same rows gives the same table, so
-a retried batch is harmless.
+An upsert keeps the newest row per key among the stored and the new rows and writes
+the result as the table's next snapshot. Replaying the same rows gives the same
+table, and an upsert that dies leaves the table as it was, so it can be repeated.
 """
 
 from __future__ import annotations
@@ -13,17 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from hearth.operators.latest import latest_per_key
-
-BUCKET = "_bucket"
-
-
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+from hearth.sources.snapshots import newest_snapshot, write_snapshot
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -34,24 +25,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                  order_by: Sequence[str] | str, buckets: int = 16) -> None:
+                  order_by: Sequence[str] | str) -> None:
     """Merge ``updates`` into the table at ``path``: per key the greatest ``order_by`` wins.
 
     An older row never replaces a newer one and identical rows change nothing.
     """
-    keys = list(keys)
-    order = [order_by] if isinstance(order_by, str) else list(order_by)
-    columns = updates.columns
-    staged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    stored_schema = T.StructType(updates.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-    stored = read_or_empty(spark, path, stored_schema)
-    touched = staged.select(BUCKET).distinct()  # at most ``buckets`` rows
-    existing = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns, BUCKET)
-    merged = latest_per_key(existing.unionByName(staged), keys, order, [*columns, BUCKET])
-    merged = merged.select(*columns, BUCKET).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    stored = newest_snapshot(spark, path)
+    if stored:
+        updates = spark.read.schema(updates.schema).parquet(stored).unionByName(updates)
+    write_snapshot(latest_per_key(updates, keys, order_by), path)
 
 
 def read_upserted(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.parquet(newest_snapshot(spark, path)).select(*columns)

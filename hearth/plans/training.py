@@ -27,6 +27,7 @@ from hearth.plans.prep import TEST_SEED, VALIDATION_SEED, complete_rows
 from hearth.plans.reports import with_house
 from hearth.plans.trials import best_trials
 from hearth.sources.catalog import Workspace, drop_database, list_tables
+from hearth.sources.snapshots import remove_written_snapshots
 
 EXPERIMENT = "/hearth/house_price"
 KEY = "sale_id"
@@ -379,13 +380,17 @@ def delete_experiment_records(spark: SparkSession, folder: str,
 
 def teardown(spark: SparkSession, ws: Workspace, store: ResultStore, registry: ModelRegistry,
              experiment: str, model_name: str) -> DataFrame:
-    """Drop the three namespaces with their tables, an experiment's records and a model's versions."""
+    """Drop the three namespaces with their tables, an experiment's records and a model's versions.
+
+    Of the tables' files, those go that this process wrote into the workspace.
+    """
     report = []
     for db in ws.namespaces():
         exists = spark.catalog.databaseExists(db)
         tables = len(list_tables(spark, db)) if exists else 0
         drop_database(spark, db, if_exists=True)
         report.append(("namespace", db, tables))
+    report.append(("files", ws.root, remove_written_snapshots(spark, ws.root)))
     removed = store.delete_experiment(experiment)
     report.append(("experiment", experiment, removed["runs"] + removed["history"]))
     report.append(("model", model_name, registry.delete(model_name)))

@@ -1,9 +1,9 @@
 """Namespaces and tables in Spark's catalog.
 
-Tables are written as Parquet under an explicit folder (the workspace), so
-their files live in shared storage and a rerun replaces them in place. A
-Parquet overwrite drops table properties, so feature-table metadata is set
-again after every write.
+Tables are written as Parquet snapshots under an explicit folder (the workspace),
+so their files live in shared storage. The catalog turns to a new snapshot once it
+is complete. That is a new table definition, so feature-table metadata is set again
+after every write.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.sources.snapshots import write_snapshot
+
 PRIMARY_KEY_PROP = "hearth.primary_key"
 DESCRIPTION_PROP = "hearth.description"
 
@@ -32,7 +34,7 @@ class Workspace:
 
     def table_path(self, qualified: str) -> str:
         db, name = qualified.split(".", 1)
-        return self.path(f"{db}.db", name)
+        return self.path("tables", db, name)
 
     def namespaces(self) -> tuple[str, str, str]:
         return (self.silver, self.features, self.gold)
@@ -66,16 +68,18 @@ def drop_database(spark: SparkSession, name: str, if_exists: bool = True) -> Non
     spark.sql(f"DROP DATABASE {guard}`{name}` CASCADE")
 
 
-def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
+def save_table(df: DataFrame, name: str, path: str,
                partition_columns: Sequence[str] | None = None) -> None:
-    """Create or fully replace table ``name`` with its files at ``path``."""
-    writer = df.write.format(fmt).mode("overwrite").option("path", path)
+    """Create or fully replace table ``name``, whose snapshots lie at ``path``.
+
+    The old table stays as it is until all new rows are written.
+    """
+    spark = df.sparkSession
+    snapshot = write_snapshot(df, path, partition_columns or ())
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, snapshot, "parquet")
     if partition_columns:
-        writer = writer.partitionBy(*partition_columns)
-    # A replace is a new table definition: drop the old entry so that a
-    # changed path or schema takes effect (the files are rewritten anyway).
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+        spark.catalog.recoverPartitions(name)
 
 
 def set_properties(spark: SparkSession, name: str, props: dict[str, str]) -> None:

@@ -32,6 +32,7 @@ from hearth.plans.ingest import CLEAN_SALES_COLUMNS, rejection_reason
 from hearth.plans.reports import invalid_row
 from hearth.session import new_run_folder
 from hearth.sources.feeds import SCHEMAS
+from hearth.sources.snapshots import file_system, newest_snapshot, write_snapshot
 
 _US_PER_DAY = 86_400 * 1_000_000
 
@@ -43,8 +44,7 @@ def feed_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, where = file_system(spark, path)
     if files.isFile(where):  # the source reads folders, so pick the file out of its own
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
@@ -105,18 +105,18 @@ class SalesIngest:
         """Write both tables from all batches; a repeated call replaces them."""
         current = latest_per_key(self.log.read(STATE_SCHEMA), ["sale_id"], "recorded_at").persist()
         try:
-            current.where("reason is null").select(*CLEAN_SALES_COLUMNS).write.mode(
-                "overwrite").parquet(f"{self.root}/clean_sales")
-            current.where("reason is not null").select("sale_id", "recorded_at", "reason").write.mode(
-                "overwrite").parquet(f"{self.root}/quarantined_sales")
+            write_snapshot(current.where("reason is null").select(*CLEAN_SALES_COLUMNS),
+                           f"{self.root}/clean_sales")
+            write_snapshot(current.where("reason is not null").select("sale_id", "recorded_at", "reason"),
+                           f"{self.root}/quarantined_sales")
         finally:
             current.unpersist()
 
     def clean(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/clean_sales")
+        return self.spark.read.parquet(newest_snapshot(self.spark, f"{self.root}/clean_sales"))
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantined_sales")
+        return self.spark.read.parquet(newest_snapshot(self.spark, f"{self.root}/quarantined_sales"))
 
 
 def stream_ingest_sales(spark: SparkSession, folder: str, state: str | None = None,
@@ -237,12 +237,11 @@ def stream_feed_volume_hourly(spark: SparkSession, folder: str, state: str | Non
         F.max(delay_days).alias("max_delay_days"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("window.start").alias("window_start"), "rows",
-                     F.col("invalid").cast("bigint").alias("invalid"), "max_delay_days") \
-            .write.mode("overwrite").parquet(out)
+        write_snapshot(batch.select(F.col("window.start").alias("window_start"), "rows",
+                                    F.col("invalid").cast("bigint").alias("invalid"), "max_delay_days"), out)
 
     run_until_caught_up(hourly, f"{root}/_checkpoint", write, output_mode="complete")
-    return spark.read.parquet(out)
+    return spark.read.parquet(newest_snapshot(spark, out))
 
 
 # -- scoring as sales arrive ----------------------------------------------------------------

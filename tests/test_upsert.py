@@ -16,9 +16,9 @@ def t(h):
 def test_older_batch_never_replaces_newer(spark, tmp_path):
     path = str(tmp_path / "dim")
     schema = "k long, at timestamp, v double"
-    upsert_latest(spark, path, spark.createDataFrame([(1, t(5), 5.0), (2, t(1), 1.0)], schema), ["k"], "at", 4)
-    upsert_latest(spark, path, spark.createDataFrame([(1, t(3), 3.0), (3, t(2), 2.0)], schema), ["k"], "at", 4)
-    upsert_latest(spark, path, spark.createDataFrame([(2, t(4), 4.0)], schema), ["k"], "at", 4)
+    upsert_latest(spark, path, spark.createDataFrame([(1, t(5), 5.0), (2, t(1), 1.0)], schema), ["k"], "at")
+    upsert_latest(spark, path, spark.createDataFrame([(1, t(3), 3.0), (3, t(2), 2.0)], schema), ["k"], "at")
+    upsert_latest(spark, path, spark.createDataFrame([(2, t(4), 4.0)], schema), ["k"], "at")
     got = sorted(tuple(r) for r in read_upserted(spark, path, ["k", "at", "v"]).collect())
     assert got == [(1, t(5), 5.0), (2, t(4), 4.0), (3, t(2), 2.0)]
 
@@ -28,6 +28,6 @@ def test_feed_merged_in_pieces_and_twice_equals_newest_versions(spark, sf01, tmp
     path = str(tmp_path / "houses")
     late, early = houses.randomSplit([0.5, 0.5], seed=3)  # any split and order of arrival
     for piece in (late, early, houses):
-        upsert_latest(spark, path, piece, ["house_id"], "updated_at", 8)
+        upsert_latest(spark, path, piece, ["house_id"], "updated_at")
     assert_same(read_upserted(spark, path, HOUSE_COLUMNS), duck(sf01, UPSERT_HOUSE_VERSIONS_SQL),
                 ["house_id"])
