@@ -48,11 +48,6 @@ def to_epoch_seconds(col: Column | str) -> Column:
     return F.unix_seconds(c.cast("timestamp"))
 
 
-def from_epoch_seconds(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_seconds(c)
-
-
 def in_year(col: Column | str, year: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c.between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
@@ -61,13 +56,3 @@ def in_year(col: Column | str, year: int) -> Column:
 def between_dates(col: Column | str, start: DateLike, end: DateLike) -> Column:
     """Closed interval on the date of ``col``; a timestamp counts for its whole day."""
     return as_date(col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-
-
-def delay_days(later: Column | str, day: Column | str) -> Column:
-    """Whole days, floored, from ``day`` at midnight UTC to the timestamp ``later``."""
-    seconds = to_epoch_seconds(later) - to_epoch_seconds(as_date(day).cast("timestamp"))
-    return F.floor(seconds / F.lit(86400)).cast("bigint")
-
-
-def delay_seconds(later: Column | str, day: Column | str) -> Column:
-    return to_epoch_seconds(later) - to_epoch_seconds(as_date(day).cast("timestamp"))

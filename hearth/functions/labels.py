@@ -37,10 +37,6 @@ def label_range(col: Column | str, lo: float, hi: float, inside: str, outside: s
     return F.when(c.between(F.lit(lo), F.lit(hi)) & ~F.isnan(c), F.lit(inside)).otherwise(F.lit(outside))
 
 
-def fill_default(col: Column | str, value) -> Column:
-    return F.coalesce(_col(col), F.lit(value))
-
-
 def is_finite(col: Column | str) -> Column:
     """True for numbers that are neither NULL, NaN nor infinite."""
     c = _col(col)

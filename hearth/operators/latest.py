@@ -37,12 +37,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] |
     packed = F.max(F.struct(*order, *rest)).alias("_newest")
     return (df.groupBy(*keys).agg(packed)
             .select(*keys, *[F.col("_newest").getField(c).alias(c) for c in order + rest]))
-
-
-def ties_at_latest(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """Keys whose greatest ``order_by`` is shared by two different rows."""
-    keys = list(keys)
-    newest = df.groupBy(*keys).agg(F.max(order_by).alias(order_by))
-    distinct_at_newest = df.join(newest, keys + [order_by], "left_semi").dropDuplicates()
-    return (distinct_at_newest.groupBy(*keys, order_by).count()
-            .where(F.col("count") > 1).select(*keys, order_by, F.col("count").alias("rows")))

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from hearth.functions.dates import DateLike, between_dates
 
 
-def project(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """Select and reorder columns; ``alias.*`` is accepted."""
-    return df.select(*columns)
-
-
 def exclude(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop columns, failing on a name the frame does not have."""
     columns = list(columns)
@@ -24,19 +19,6 @@ def exclude(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.drop(*columns)
 
 
-def derive(df: DataFrame, **exprs: Column | str | int | float | bool) -> DataFrame:
-    """Add or replace columns from a Column, SQL text or a constant."""
-    cols = {}
-    for name, e in exprs.items():
-        if isinstance(e, Column):
-            cols[name] = e
-        elif isinstance(e, str):
-            cols[name] = F.expr(e)
-        else:
-            cols[name] = F.lit(e)
-    return df.withColumns(cols)
-
-
 def filter_date_range(df: DataFrame, col: str, start: DateLike | Column,
                       end: DateLike | Column) -> DataFrame:
     """Rows whose date in ``col`` lies in [start, end]; a timestamp counts for its whole day."""
@@ -47,11 +29,6 @@ def filter_date_range(df: DataFrame, col: str, start: DateLike | Column,
     return df.where(between_dates(col, start, end))
 
 
-def left_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Left outer equi-join by column name; the key appears once."""
-    return left.join(right, on, "left")
-
-
 def star_join(base: DataFrame, joins: Sequence[tuple[DataFrame, Column]],
               defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Chain of left joins; later conditions may use columns from earlier joins.

@@ -20,10 +20,6 @@ class Scaler:
     mean: tuple[float, ...]
     scale: tuple[float, ...]
 
-    def as_rows(self):
-        return [(i, f, m, s) for i, (f, m, s) in enumerate(zip(self.features, self.mean, self.scale))]
-
-
 def scaler_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: position, feature, n (non-null), mean, scale."""
     aggs = []

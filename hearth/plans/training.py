@@ -47,10 +47,6 @@ class Prepared:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split") == "test")
 
-    def scaled_train(self) -> DataFrame:
-        return apply_scaler(self.train(), self.scaler)
-
-
 def prepare(rows: DataFrame, features: Sequence[str], test_size: float = 0.2,
             validation: float = 0.2, seed: int = TEST_SEED,
             val_seed: int = VALIDATION_SEED) -> Prepared:

@@ -45,10 +45,6 @@ def load_dataset(spark: SparkSession, path: str, features: Sequence[str], label:
     return spark.read.parquet(path).select(*features, label)
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def create_database(spark: SparkSession, name: str, location: str | None = None,
                     if_not_exists: bool = True) -> None:
     guard = "IF NOT EXISTS " if if_not_exists else ""

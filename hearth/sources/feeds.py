@@ -127,8 +127,3 @@ def read_feed(spark: SparkSession, folder: str, name: str, strict: bool = True)
     if strict:
         check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read any Parquet table of ``folder`` with the schema stored in its files."""
-    return spark.read.parquet(feed_path(folder, name))

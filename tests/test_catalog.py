@@ -8,7 +8,7 @@ from hearth.ml.registry import ModelRegistry
 from hearth.ml.results import ResultStore
 from hearth.plans.housing import Feeds
 from hearth.sources.catalog import (
-    create_database, drop_database, list_tables, load_dataset, save_table, scan_table)
+    create_database, drop_database, list_tables, load_dataset, save_table)
 
 
 def test_table_round_trip_and_drop(spark, tmp_path):
@@ -19,7 +19,7 @@ def test_table_round_trip_and_drop(spark, tmp_path):
     save_table(df.where(F.col("k") > 1), "cat_test.t", f"{tmp_path}/t")  # full replace
     df.createOrReplaceTempView("not_listed")
     assert list_tables(spark, "cat_test") == ["t"]
-    assert sorted(r.k for r in scan_table(spark, "cat_test.t").collect()) == [2, 3]
+    assert sorted(r.k for r in spark.table("cat_test.t").collect()) == [2, 3]
     drop_database(spark, "cat_test")
     drop_database(spark, "cat_test")  # repeatable
     assert not spark.catalog.databaseExists("cat_test")
