@@ -1,9 +1,8 @@
 """Documents that contain benchmark items, also edited or paraphrased ones.
 
-Each item is represented by the rarest of every few neighbouring word n-grams,
-rarity being the number of documents that hold the n-gram. Those seeds find the
-passages worth a closer look, and Smith-Waterman alignment scores each such
-passage against its item.
+Every word n-gram of an item is a seed, since an edit may have spared any of them.
+Seeds find the passages worth a closer look, and Smith-Waterman alignment scores
+each such passage against its item, unless too few of the item's words stand in it.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from hearth.llm.words import LETTERS, chunks, hash_words, ngram_hashes
 from hearth.session import configure
 
 SEED_WORDS = 3
-#: One seed is taken from each run of so many n-grams of an item.
-SEED_EVERY = 4
 #: Points for an equal word, a differing word and a skipped word.
 EQUAL, DIFFERENT, SKIPPED = 2, -1, -1
 #: Share of the points of a perfect copy from which a passage counts as a copy.
@@ -31,7 +28,7 @@ FILTER_BITS = 24
 
 
 def item_ngrams(items: DataFrame) -> DataFrame:
-    """item_id, its word hashes, and each n-gram with its run; shorter items make one n-gram."""
+    """item_id, its word hashes and its n-grams."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, words_of, grams_of = batch.column(0), [], []
@@ -69,28 +66,6 @@ def _hits(words: np.ndarray, text_words: np.ndarray, bits: np.ndarray) -> tuple[
     return places[whole], grams[places[whole]], owners[whole]
 
 
-def count_documents(docs: DataFrame, grams: DataFrame) -> DataFrame:
-    """In how many documents each n-gram of ``grams`` stands (gram, documents)."""
-    packed = np.packbits(bit_table(grams))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(packed)
-        for batch in batches:
-            for _, _, data, starts in chunks(batch.column(0)):
-                words, text_words, _ = hash_words(data, starts, LETTERS)
-                _, found, owners = _hits(words, text_words, bits)
-                order = np.lexsort((owners, found))
-                found, owners = found[order], owners[order]
-                fresh = np.ones(len(found), bool)
-                fresh[1:] = (found[1:] != found[:-1]) | (owners[1:] != owners[:-1])
-                values, counts = np.unique(found[fresh], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values.view(np.int64)), pa.array(counts)], names=["gram", "n"])
-
-    return (docs.select("text").mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("documents")))
-
-
 def find_passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
     """Passages around possible seeds: doc_id, first word, word hashes and n-grams.
 
@@ -137,11 +112,17 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / (EQUAL * max(1, len(item))), end
 
 
+def may_hold(item: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether enough of the item's words stand in the passage, in any order, for MIN_SCORE."""
+    return np.isin(item, passage).sum() >= MIN_SCORE * len(item)
+
+
 def score_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align each row's passage with its item."""
+    """Align each row's passage with its item; passages that cannot reach MIN_SCORE get 0."""
     for batch in batches:
-        found = [align(item.values.to_numpy(), passage.values.to_numpy())
-                 for item, passage in zip(batch.column("words"), batch.column("passage"))]
+        pairs = ((item.values.to_numpy(), passage.values.to_numpy())
+                 for item, passage in zip(batch.column("words"), batch.column("passage")))
+        found = [align(*pair) if may_hold(*pair) else (0.0, 0) for pair in pairs]
         last = pa.array([end for _, end in found], pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("item_id"),
@@ -156,17 +137,15 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     Returns doc_id, item_id, score (1 for an exact copy) and end_word (the number
     of the document's word at which the best copy ends). Case and punctuation do
     not matter. Null and empty texts match nothing, nor do items of fewer than
-    SEED_WORDS words; rows without an id are left out, and repeated rows count once.
+    SEED_WORDS words; a copy is found if it keeps SEED_WORDS words of its item
+    in a row. Rows without an id are left out, and repeated rows count once.
     """
     items = written(item_ngrams(items.filter("item_id is not null")), "benchmark_items")
-    reach = items.agg(F.max(F.size("words"))).first()[0] or 0
-    grams = items.select("item_id", F.posexplode("grams").alias("place", "gram"))
-    known = count_documents(docs, grams)
-    seeds = written(
-        grams.join(known, "gram", "left")
-        .groupBy("item_id", F.floor(F.col("place") / SEED_EVERY).alias("run"))
-        .agg(F.min_by("gram", F.struct(F.coalesce("documents", F.lit(0)), "gram")).alias("gram"))
-        .select("item_id", "gram").distinct(), "benchmark_seeds")
+    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
+    # A copy that still counts may have this many words, those put in between included.
+    reach = int(longest * (1 + EQUAL * (1 - MIN_SCORE) / -SKIPPED))
+    seeds = written(items.select("item_id", F.explode("grams").alias("gram")).distinct(),
+                    "benchmark_seeds")
     passages = written(find_passages(docs.filter("doc_id is not null"), seeds, reach),
                        "benchmark_passages")
     pairs = (passages.select("doc_id", "begin", F.explode("grams").alias("gram"))
