@@ -26,6 +26,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = {"script", "style", "template", "textarea", "title", "noscript", "iframe", "xmp"}
 UNSEEN = set("head script style template title noscript iframe object audio video canvas svg math "
              "datalist select textarea".split())
+#: What can stand in a head; anything else ends it, with or without an end tag.
+HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements with a blank line around them, and those that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 LINED = set("address article aside body caption center dd details dialog div dt fieldset figcaption "
@@ -105,6 +107,8 @@ class Page:
         self.tags: Counter[str] = Counter()
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and BLANKS.sub("", text):
+            self.close()
         top = self.open[-1]
         if top.seen and text:
             if top.tag == "pre":
@@ -117,6 +121,8 @@ class Page:
                 top.flow.write(unescape(text))
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD:
+            self.close()
         for tags, ends, limits in IMPLIED:
             if tag in tags and any(self.tags[end] for end in ends):
                 for element in reversed(self.open):
