@@ -39,7 +39,10 @@ IMPLIED = [
     ({"td", "th"}, {"td", "th"}, {"table"}), ({"tr"}, {"tr"}, {"table"}),
     ({"tbody", "thead", "tfoot"}, {"tbody", "thead", "tfoot"}, {"table"}),
 ]
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: An attribute's name and its value, quoted or not.
+ATTRIBUTE = re.compile(r"([^\s/>=]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?+")
+#: A declaration in a style attribute that hides the element.
+HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 #: Elements nested deeper than this become siblings, as in browsers.
 DEPTH = 512
 BLANKS = re.compile(r"[ \t\n\r\f]+")
@@ -99,6 +102,15 @@ def align_table(rows: list[list[list[str]]]) -> list[str]:
     return lines
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an attribute ``hidden`` or the style hides the element."""
+    for found in ATTRIBUTE.finditer(attributes):
+        name = found[1].lower()
+        if name == "hidden" or name == "style" and HIDING.search(unescape(found[2] or "").strip("\"'")):
+            return True
+    return False
+
+
 class Page:
     """Builds the boxes of one page while its tags are read."""
 
@@ -132,7 +144,7 @@ class Page:
                     if element.tag in limits:
                         break
         top = self.open[-1]
-        seen = top.seen and tag not in UNSEEN and not (attributes and HIDDEN.search(attributes))
+        seen = top.seen and tag not in UNSEEN and not is_hidden(attributes)
         if seen and tag == "br":
             top.flow.end_line(keep_empty=not top.flow.line and top.flow.gap == 0)
         elif seen and tag in SPACED | LINED:
