@@ -24,8 +24,16 @@ TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']
                  r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?", re.S)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {"script", "style", "template", "textarea", "title", "noscript", "iframe", "xmp"}
-UNSEEN = set("head script style template title noscript iframe object audio video canvas svg math "
+UNSEEN = set("head script style template title noscript iframe object audio video canvas "
              "datalist select textarea".split())
+#: Parts of drawings and formulas that are not shown, and those that stand on lines of their own.
+UNDRAWN = set("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
+LABELS = {"text", "foreignobject"}
+#: Parts of drawings and formulas that hold page elements, and page elements that end a drawing.
+EMBEDDING = {"foreignobject", "desc", "title", "annotation-xml", "mi", "mo", "mn", "ms", "mtext"}
+PAGE_ONLY = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img "
+                "li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul "
+                "var".split())
 #: What can stand in a head; anything else ends it, with or without an end tag.
 HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements with a blank line around them, and those that only start a new line.
@@ -34,7 +42,7 @@ LINED = set("address article aside body caption center dd details dialog div dt
             "footer form header html legend li main menu nav section summary".split())
 #: An opening tag ends the open element of the second set, looked for up to one of the third.
 IMPLIED = [
-    (SPACED | LINED - {"li", "dd", "dt", "caption"}, {"p"}, {"td", "th", "table", "li", "button"}),
+    (SPACED | LINED - {"li", "dd", "dt", "caption"}, {"p"}, {"td", "th", "table", "li", "button", "foreignobject"}),
     ({"li"}, {"li"}, {"ul", "ol", "menu"}), ({"dd", "dt"}, {"dd", "dt"}, {"dl"}),
     ({"td", "th"}, {"td", "th"}, {"table"}), ({"tr"}, {"tr"}, {"table"}),
     ({"tbody", "thead", "tfoot"}, {"tbody", "thead", "tfoot"}, {"table"}),
@@ -79,13 +87,17 @@ class Flow:
 
 @dataclass
 class Element:
-    """An open element; ``flow`` collects its text, ``rows`` the cells of a table."""
+    """An open element; ``flow`` collects its text, ``rows`` the cells of a table.
+
+    ``drawn`` says that its children are parts of a drawing or formula (SVG, MathML).
+    """
 
     tag: str
     seen: bool
     flow: Flow
     rows: list[list[list[str]]] | None = None
     items: int = 0
+    drawn: bool = False
 
 
 def align_table(rows: list[list[list[str]]]) -> list[str]:
@@ -102,13 +114,19 @@ def align_table(rows: list[list[list[str]]]) -> list[str]:
     return lines
 
 
-def is_hidden(attributes: str) -> bool:
-    """Whether an attribute ``hidden`` or the style hides the element."""
+def read_attributes(attributes: str) -> tuple[bool, bool]:
+    """Whether an attribute ``hidden`` or the style hides the element, and whether its tag ends in ``/>``."""
+    hidden, end = False, 0
     for found in ATTRIBUTE.finditer(attributes):
-        name = found[1].lower()
-        if name == "hidden" or name == "style" and HIDING.search(unescape(found[2] or "").strip("\"'")):
-            return True
-    return False
+        name, end = found[1].lower(), found.end()
+        hidden |= name == "hidden" or name == "style" and bool(
+            HIDING.search(unescape(found[2] or "").strip("\"'")))
+    return hidden, attributes.endswith("/", end)
+
+
+def line_breaks(tag: str, around: Element) -> int:
+    """How many line breaks stand around an element: 2 leave a blank line."""
+    return 2 if tag in SPACED else int(tag in LINED or around.drawn and tag in LABELS)
 
 
 class Page:
@@ -132,11 +150,14 @@ class Page:
             else:
                 top.flow.write(unescape(text))
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str) -> bool:
+        """Open an element; False if it cannot hold anything."""
         if self.open[-1].tag == "head" and tag not in HEAD:
             self.close()
+        while self.open[-1].drawn and tag in PAGE_ONLY:
+            self.close()
         for tags, ends, limits in IMPLIED:
-            if tag in tags and any(self.tags[end] for end in ends):
+            if tag in tags and not self.open[-1].drawn and any(self.tags[end] for end in ends):
                 for element in reversed(self.open):
                     if element.tag in ends:
                         self.end(element.tag)
@@ -144,22 +165,26 @@ class Page:
                     if element.tag in limits:
                         break
         top = self.open[-1]
-        seen = top.seen and tag not in UNSEEN and not is_hidden(attributes)
+        hidden, ended = read_attributes(attributes)
+        seen = top.seen and not hidden and tag not in UNSEEN and not (top.drawn and tag in UNDRAWN)
+        breaks = line_breaks(tag, top)
         if seen and tag == "br":
             top.flow.end_line(keep_empty=not top.flow.line and top.flow.gap == 0)
-        elif seen and tag in SPACED | LINED:
-            top.flow.end_line(2 if tag in SPACED else 1)
-        if tag in VOID:
-            return
+        elif seen and breaks:
+            top.flow.end_line(breaks)
+        drawn = top.drawn or tag in ("svg", "math")
+        if tag in VOID or drawn and ended:
+            return False
         if len(self.open) > DEPTH:
             self.close()
-        element = Element(tag, seen, self.open[-1].flow)
+        element = Element(tag, seen, self.open[-1].flow, drawn=drawn and tag not in EMBEDDING)
         if seen and tag == "table":
             element.rows = []
         elif seen and tag in ("td", "th", "li", "blockquote"):
             element.flow = Flow()
         self.open.append(element)
         self.tags[tag] += 1
+        return True
 
     def end(self, tag: str) -> None:
         """Close the innermost open ``tag`` with all it holds; without one, do nothing."""
@@ -203,8 +228,8 @@ class Page:
             if lines:
                 flow.place([(" " * len(marker) if i else marker) + line if line else ""
                             for i, line in enumerate(lines)])
-        if done.tag in SPACED | LINED:
-            flow.end_line(2 if done.tag in SPACED else 1)
+        if breaks := line_breaks(done.tag, self.open[-1]):
+            flow.end_line(breaks)
         return done.tag
 
 
@@ -219,8 +244,7 @@ def render(html: str) -> str:
         if found[1]:
             page.end(tag)
             continue
-        page.start(tag, found[3])
-        if tag in RAW:
+        if page.start(tag, found[3]) and tag in RAW:
             end = re.compile(rf"</{tag}\b", re.I).search(html, at)
             at = end.start() if end else len(html)
     page.text(html[at:])
