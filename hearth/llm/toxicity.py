@@ -38,7 +38,11 @@ WINDOW = 200
 #: A learnt term must be this unlikely (natural log) to fall into toxic documents by chance.
 SURPRISE = 14.0
 CHUNK_CHARACTERS = 1_000_000
-QUOTED = re.compile(r"[\"“”„«»‘’][^\"“”„«»\n]*$"), re.compile(r"^[^\"“”„«»\n]*[\"“”„«»‘’]")
+#: Text from an opening quotation mark to the one that closes it, on one line. Apostrophes are no
+#: marks, nor is a straight mark behind a letter or digit (inches) an opening one.
+QUOTATION = re.compile(
+    r"""\"(?<![0-9a-z]\")(?=\S)[^\"\n]*\"|“[^“”\n]*”|„[^„“”\n]*[“”]|”(?<!\S”)(?=\S)[^”\n]*”"""
+    r"""|«[^«»\n]*»|»[^«»\n]*«|‘(?<!\w‘)(?:[^‘\n]|(?<=\w)‘(?=\w))*?’(?!\w)""")
 
 
 @lru_cache(maxsize=1)
@@ -138,6 +142,17 @@ def find_terms(automaton: Automaton, symbols: np.ndarray, text: str) -> tuple[np
     return starts[hits], lengths[hits], states[hits]
 
 
+def are_quoted(text: str, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each term stands in a quotation whose marks are within WINDOW on either side."""
+    spans = [found.span() for found in QUOTATION.finditer(text)] if len(starts) else []
+    if not spans:
+        return np.zeros(len(starts), bool)
+    opened, closed = np.array(spans).T
+    at = np.searchsorted(opened, starts, "right") - 1
+    before, after = starts - opened[at], closed[at] - (starts + lengths)
+    return (at >= 0) & (before <= WINDOW) & (after > 0) & (after <= WINDOW)
+
+
 def context_scores(automaton: Automaton, texts: pa.Array) -> np.ndarray:
     """Per text: weight of exact, misspelled and quoted terms, and of the worst window (logs)."""
     symbols = automaton.symbols()
@@ -148,16 +163,15 @@ def context_scores(automaton: Automaton, texts: pa.Array) -> np.ndarray:
         begins = np.cumsum([0] + [len(t) + 1 for t in chunk])
         starts, lengths, states = find_terms(automaton, symbols, joined)
         owners = np.searchsorted(begins, starts, "right") - 1
+        quoted = are_quoted(joined, starts, lengths)
         recent: list[tuple[int, int, float]] = []
         in_window = 0.0
-        for start, length, state, owner in zip(
-                starts.tolist(), lengths.tolist(), states.tolist(), owners.tolist()):
+        for start, length, state, owner, in_quotes in zip(
+                starts.tolist(), lengths.tolist(), states.tolist(), owners.tolist(), quoted.tolist()):
             if joined[start:start + length] in automaton.ordinary:
                 continue
             weight, row = float(automaton.weight[state]), totals[first + owner]
-            before = joined[max(int(begins[owner]), start - WINDOW):start]
-            after = joined[start + length:min(int(begins[owner + 1]) - 1, start + length + WINDOW)]
-            if QUOTED[0].search(before) and QUOTED[1].search(after):
+            if in_quotes:
                 row[2] += weight
                 continue
             row[0 if automaton.exact[state] else 1] += weight

@@ -69,3 +69,16 @@ def test_quoted_terms_count_less():
     abuse, quoted = toxicity.context_scores(
         automaton, pa.array(["you idiot", 'they wrote "you idiot" to me']))
     assert abuse[0] > 0 and abuse[3] > 0 and quoted[0] == quoted[3] == 0 and quoted[2] > 0
+
+
+def test_only_terms_inside_quotations_are_quoted():
+    automaton = toxicity.compile_lexicon({"idiot": 3.0})
+    # Made-up insults.
+    abuse = ["I don’t care, you idiot, you’re done", "“Hello,” you idiot, “and goodbye”",
+             '"Hello," you idiot, "and goodbye"', 'a 5" pipe, you idiot, not 6" wide',
+             "the dogs’ idiot, it’s the cats’", "«oui» idiot «non»", '"one\nidiot"', "“never closed, idiot"]
+    quoted = ["he said “you idiot” to me", "he wrote ‘I don’t know, idiot’ to me", "„du idiot“, sagte er",
+              "»du idiot«", "«idiot»", '"well, idiot"', "”din idiot”", "“he said ‘idiot’ to me”"]
+    scores = toxicity.context_scores(automaton, pa.array(abuse + quoted))
+    assert [row[2] > 0 for row in scores] == [False] * len(abuse) + [True] * len(quoted)
+    assert [row[0] > 0 for row in scores] == [True] * len(abuse) + [False] * len(quoted)
