@@ -89,6 +89,8 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy:
         .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "blocks"))
         .select("doc_id", "source", "n_tokens", "block"), "dealt_documents")
     filled = F.col("pass") * F.col("held")
+    # Documents without tokens may come after the last token of a source that is used up once.
+    whole_pass = (F.col("pass") == 0) & (F.col("quota") >= F.col("held"))
     blocks = (dealt.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens"))
               .join(quotas, F.col("source").eqNullSafe(F.col("from")))
               .withColumn("pass", F.explode(F.sequence(
@@ -96,15 +98,15 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy:
               .withColumn("before", filled + F.coalesce(F.expr(
                   f"sum(block_tokens) over (partition by source, pass order by xxhash64({seed}, pass, block),"
                   " block rows between unbounded preceding and 1 preceding)"), F.lit(0)))
-              .filter("before < quota")
+              .filter((F.col("before") < F.col("quota")) | whole_pass)
               .select(F.col("source").alias("from"), F.col("block").alias("of_block"), "pass",
-                      "before", "quota", "weight"))
+                      "before", "held", "quota", "weight"))
     return (dealt.join(blocks, F.col("source").eqNullSafe(F.col("from"))
                        & (F.col("block") == F.col("of_block")))
             .withColumn("start", F.col("before") + F.coalesce(F.expr(
                 f"sum(n_tokens) over (partition by source, pass, block order by xxhash64({seed}, pass, doc_id),"
                 " doc_id rows between unbounded preceding and 1 preceding)"), F.lit(0)))
-            .filter("start < quota")
+            .filter((F.col("start") < F.col("quota")) | whole_pass)
             .select("doc_id", "source", "n_tokens", "weight", "pass",
                     (F.col("start") / F.col("quota")).alias("position")))
 
