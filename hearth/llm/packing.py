@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -23,7 +24,6 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from tokenizers import Tokenizer
 
 from hearth.llm.tables import documents, written
-from hearth.llm.words import text_bytes
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 8192
@@ -49,26 +49,35 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Encode the words that are not known yet, all as one text."""
-        new = list(words - self.keys())
+        new = [word for word in words if word not in self]
         if len(self) + len(new) > KNOWN_WORDS:
             self.clear()
-            new = list(words)
-        texts = [word.decode() for word in new]
-        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        begins = np.cumsum([0, *[len(text) + 1 for text in texts]])
+            new = words
+        encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+        begins = np.cumsum([0, *[len(word) + 1 for word in new]])
         starts = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
         ends = (4 * np.searchsorted(starts, begins)).tolist()
         ids = np.array(encoded.ids, "<u4").tobytes()
         self.update(zip(new, [ids[a:b] for a, b in zip(ends, ends[1:])]))
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text."""
-        words = [text.split() for text in texts]
-        self.learn(set().union(*words))
-        for text in words:
-            yield b"".join(map(self.__getitem__, text))
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text (null texts count as empty)."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self.learn(words)
+        ids = [self[word] for word in words]
+        sizes = np.array([len(part) // 4 for part in ids], np.int64)
+        places = coded.indices.to_numpy()
+        counts = sizes[places]
+        ends = np.append(0, np.cumsum(counts))
+        shift = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
+        found = np.frombuffer(b"".join(ids), "<u4")[np.repeat(shift, counts) + np.arange(ends[-1])]
+        cuts = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        for a, b in zip(cuts, cuts[1:]):
+            yield found[a:b].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -80,18 +89,16 @@ def word_ids(vocabulary: str) -> WordIds:
 def cut_documents(docs: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's ids in pieces of at most ``most``: doc_id, piece, start, length, ids_crc32.
 
-    ``vocabulary`` is the tokenizer as JSON. It must drop white space and form no token
-    across it, so that a text's ids are those of its words on end. Null texts count as empty.
+    ``vocabulary`` is the tokenizer as JSON, of the kind that ``WordIds`` describes, so that a
+    text's ids are those of its words on end. Null texts count as empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(shared.value)
         for batch in batches:
-            data, starts = text_bytes(batch.column("text"))
-            texts = [data[a:b].tobytes() for a, b in zip(starts, starts[1:])]
             rows = []
-            for row, ids in enumerate(known.encode(texts)):
+            for row, ids in enumerate(known.encode(batch.column("text"))):
                 ids += END_ID.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * most)):
                     part = ids[at:at + 4 * most]
