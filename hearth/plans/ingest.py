@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.dates import in_year
-from hearth.operators.upsert import read_upserted, upsert_latest
 from hearth.plans import sql as ref
 from hearth.plans.features import open_workspace
 from hearth.plans.housing import SALE_YEAR, Feeds, current_sales
 from hearth.sources.catalog import Workspace, save_table
 from hearth.sources.feeds import SCHEMAS
+from hearth.sources.store import TableStore
 
 CLEAN_SALES_COLUMNS = ["sale_id", "house_id", "sale_date", "price", "recorded_at", "channel"]
 HOUSE_COLUMNS = [f.name for f in SCHEMAS["houses"].fields]
@@ -87,13 +87,17 @@ WHERE house_id IS NULL OR sale_date IS NULL OR NOT ({ref.IN_2021}) OR price IS N
    OR (CAST(price AS VARCHAR) IN ('nan', '-nan')) OR price <= 0"""
 
 
-def upsert_house_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the house feed into an (initially empty) dimension: newest version per house wins."""
+def upsert_house_versions(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Merge the house feed into the house dimension: newest version per house wins.
+
+    With a ``workspace``, its stored dimension is updated; otherwise a new one begins. Only the
+    files that hold a delivered house are written anew.
+    """
     feeds = Feeds(spark, folder)
-    ws = open_workspace(spark, "upsert_house_versions")
-    path = ws.path("dimensions", "house_versions")
-    upsert_latest(spark, path, feeds.houses, ["house_id"], "updated_at")
-    return read_upserted(spark, path, HOUSE_COLUMNS)
+    store = TableStore(spark, open_workspace(spark, "upsert_house_versions", workspace).path("dimensions"))
+    store.change(lambda tables: {
+        "houses": store.merged(tables, "houses", feeds.houses.select(*HOUSE_COLUMNS), ["house_id"], "updated_at")})
+    return store.read("houses", SCHEMAS["houses"])
 
 
 UPSERT_HOUSE_VERSIONS_SQL = "WITH " + ref.CURRENT_HOUSES + "\nSELECT * FROM current_houses"

@@ -272,7 +272,7 @@ def run_trial_wave(spark: SparkSession, folder: str, n: int = 30, seed: int = 0,
     stores = open_stores(spark, "run_trial_wave", feeds)
     prepared = prepare(raw_feature_rows(feeds), RAW_FEATURES)
     results = run_trials(spark, prepared, trials_from(sample_space(spark, n, seed)), epochs, seed)
-    stores.results.append("trials", trial_rows(spark, f"{EXPERIMENT}/wave", results))
+    stores.results.append({"trials": trial_rows(spark, f"{EXPERIMENT}/wave", results)})
     return spark.createDataFrame([(t.trial_id, loss, status) for t, loss, status in results],
                                  "trial_id bigint, loss double, status string")
 
@@ -294,7 +294,7 @@ def tune_hyperparameters(spark: SparkSession, folder: str, max_evals: int = 30,
             batch = tpe_propose([(t, loss) for t, loss, _ in finished], size, len(finished), seed)
         finished += run_trials(spark, prepared, batch, epochs, seed, shards)
     table = trial_rows(spark, experiment, finished)
-    stores.results.append("trials", table)
+    stores.results.append({"trials": table})
     best = min((loss for _, loss, status in finished if status == "ok"), default=None)
     stores.results.log_run(experiment, {"max_evals": str(max_evals), "wave": str(wave),
                                         "epochs": str(epochs), "algo": "tpe"}, [], best)

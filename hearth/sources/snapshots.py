@@ -23,14 +23,15 @@ def file_system(spark: SparkSession, path: str) -> tuple:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in the folder ``path``, in order; nothing when there is no folder."""
     files, where = file_system(spark, path)
     return sorted(s.getPath().getName() for s in files.listStatus(where)) if files.exists(where) else []
 
 
 def newest_snapshot(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest finished snapshot of the table at ``path``, or None."""
-    for name in reversed(_names(spark, path)):
+    for name in reversed(file_names(spark, path)):
         files, marker = file_system(spark, f"{path}/{name}/_SUCCESS")
         if files.exists(marker):
             return f"{path}/{name}"
@@ -39,7 +40,7 @@ def newest_snapshot(spark: SparkSession, path: str) -> str | None:
 
 def write_snapshot(frame: DataFrame, path: str, partition_columns: Sequence[str] = ()) -> str:
     """Write ``frame`` as the newest snapshot of the table at ``path``; returns its folder."""
-    last = (_names(frame.sparkSession, path) or ["0"])[-1]
+    last = (file_names(frame.sparkSession, path) or ["0"])[-1]
     snapshot = f"{path}/{int(last.partition('-')[0]) + 1:010d}-{uuid.uuid4().hex[:8]}"
     _WRITTEN.add(snapshot)
     frame.write.partitionBy(*partition_columns).parquet(snapshot)

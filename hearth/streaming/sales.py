@@ -1,11 +1,10 @@
 """Streaming jobs over the feeds.
 
 The feeds are read with Structured Streaming's file source (new Parquet files in a
-folder are new rows). What a stream has taken in is kept as one folder of rows per
-micro-batch. A batch that is processed again after a stop rewrites its own folder and
-no other, so a job may stop between any two writes and lose or repeat nothing; the
-newest row of each key is derived when the table is read. Rows per hour use Spark's
-own stateful streaming aggregation.
+folder are new rows). What a stream has taken in is kept in tables that each micro-batch
+changes in part: it reads and writes only the files that hold its own keys. All changes of
+a batch appear at once together with its number, so a job may stop at any point and lose
+or repeat nothing. Rows per hour use Spark's own stateful streaming aggregation.
 
 Each job takes the folder that holds its state. Called again with the same folder, it
 goes on where it stopped; without one, it starts from the beginning in a new folder.
@@ -24,7 +23,6 @@ from hearth.ml.predict import predict_column
 from hearth.ml.registry import load_model
 from hearth.operators.latest import latest_per_key
 from hearth.operators.skew import split_left_join
-from hearth.operators.upsert import read_or_empty
 from hearth.plans.housing import (
     HOUSE_FEATURES, MODEL_NAME, SALE_YEAR, Feeds, current_houses, date_feature_rows,
     house_feature_rows, valid_sale)
@@ -33,6 +31,7 @@ from hearth.plans.reports import invalid_row
 from hearth.session import new_run_folder
 from hearth.sources.feeds import SCHEMAS
 from hearth.sources.snapshots import file_system, newest_snapshot, write_snapshot
+from hearth.sources.store import TableStore
 
 _US_PER_DAY = 86_400 * 1_000_000
 
@@ -50,22 +49,6 @@ def feed_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(path)
 
 
-class BatchLog:
-    """The rows that a stream has taken in, one folder per micro-batch."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before ``before``."""
-        rows = read_or_empty(self.spark, self.path,
-                             T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
-
-
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
                         batch: Callable[[DataFrame, int], None] | None = None,
                         output_mode: str = "append") -> None:
@@ -91,32 +74,23 @@ STATE_SCHEMA = T.StructType([
 
 
 class SalesIngest:
-    """Takes sales in batch by batch and keeps clean and quarantine tables under ``root``."""
+    """Takes sales in batch by batch; the newest row of a sale is in the clean table or in quarantine."""
 
     def __init__(self, spark: SparkSession, root: str, year: int = SALE_YEAR):
-        self.spark, self.root, self.year = spark, root.rstrip("/"), year
-        self.log = BatchLog(spark, f"{self.root}/received")
+        self.root, self.year = root.rstrip("/"), year
+        self.store = TableStore(spark, f"{self.root}/tables")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.write(latest_per_key(sales_state_rows(batch, self.year), ["sale_id"], "recorded_at"),
-                       batch_id)
-
-    def publish(self) -> None:
-        """Write both tables from all batches; a repeated call replaces them."""
-        current = latest_per_key(self.log.read(STATE_SCHEMA), ["sale_id"], "recorded_at").persist()
-        try:
-            write_snapshot(current.where("reason is null").select(*CLEAN_SALES_COLUMNS),
-                           f"{self.root}/clean_sales")
-            write_snapshot(current.where("reason is not null").select("sale_id", "recorded_at", "reason"),
-                           f"{self.root}/quarantined_sales")
-        finally:
-            current.unpersist()
+        rows = sales_state_rows(batch, self.year)
+        self.store.change(lambda tables: {
+            "sales": self.store.merged(tables, "sales", rows, ["sale_id"], "recorded_at")}, batch_id)
 
     def clean(self) -> DataFrame:
-        return self.spark.read.parquet(newest_snapshot(self.spark, f"{self.root}/clean_sales"))
+        return self.store.read("sales", STATE_SCHEMA).where("reason is null").select(*CLEAN_SALES_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(newest_snapshot(self.spark, f"{self.root}/quarantined_sales"))
+        return self.store.read("sales", STATE_SCHEMA).where("reason is not null").select(
+            "sale_id", "recorded_at", "reason")
 
 
 def stream_ingest_sales(spark: SparkSession, folder: str, state: str | None = None,
@@ -126,7 +100,6 @@ def stream_ingest_sales(spark: SparkSession, folder: str, state: str | None = No
     ingest = SalesIngest(spark, state or new_run_folder(spark, "stream_ingest_sales"))
     run_until_caught_up(feed_stream(spark, folder, "house_sales", max_files_per_trigger),
                         f"{ingest.root}/_checkpoint", ingest.apply)
-    ingest.publish()
     return ingest.clean()
 
 
@@ -136,10 +109,14 @@ def stream_house_feature_updates(spark: SparkSession, folder: str, state: str |
     """The house feature table kept current from the house feed read as a stream."""
     Feeds(spark, folder)
     root = state or new_run_folder(spark, "stream_house_feature_updates")
-    log = BatchLog(spark, f"{root}/house_versions")
-    run_until_caught_up(feed_stream(spark, folder, "houses"), f"{root}/_checkpoint",
-                        lambda batch, batch_id: log.write(current_houses(batch), batch_id))
-    return house_feature_rows(current_houses(log.read(SCHEMAS["houses"])))
+    store = TableStore(spark, f"{root}/tables")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store.change(lambda tables: {
+            "houses": store.merged(tables, "houses", batch, ["house_id"], "updated_at")}, batch_id)
+
+    run_until_caught_up(feed_stream(spark, folder, "houses"), f"{root}/_checkpoint", apply)
+    return house_feature_rows(store.read("houses", SCHEMAS["houses"]))
 
 
 # -- daily totals with late rows ------------------------------------------------------------
@@ -170,40 +147,37 @@ DAILY_SCHEMA = T.StructType([T.StructField("sale_date", T.DateType()), T.StructF
 
 
 class DailySales:
-    """Per-day totals of valid current sales, kept as the changes that each batch brings.
-
-    A batch's changes follow from its own rows and earlier batches alone, so they come
-    out the same when the batch is processed again.
-    """
+    """Per-day totals of valid current sales, kept as the changes that each batch brings."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.received = BatchLog(spark, f"{self.root}/received")
-        self.changes = BatchLog(spark, f"{self.root}/changes")
+        self.root = root.rstrip("/")
+        self.store = TableStore(spark, f"{self.root}/tables")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            return latest_per_key(rows.select(*SALE_COLUMNS), ["sale_id"], "recorded_at",
-                                  SALE_COLUMNS, ties_are_copies=True)
-
-        new = newest(batch)
-        earlier = self.received.read(SALE_SCHEMA, before=batch_id).join(
-            batch.select("sale_id").distinct(), "sale_id", "left_semi")
-        old = newest(earlier).select(*[F.col(c).alias(f"o_{c}") for c in SALE_COLUMNS])
-        changed = new.join(old, new.sale_id == old.o_sale_id, "left").where(
-            F.col("o_sale_id").isNull() | (F.col("recorded_at") > F.col("o_recorded_at"))).persist()
-        try:
-            plus = changed.select(*contribution("", 1))
-            minus = changed.where(F.col("o_sale_id").isNotNull()).select(*contribution("o_", -1))
-            self.changes.write(plus.unionByName(minus).where(F.col("_ok")).groupBy("sale_date").agg(
-                *[F.sum(c).alias(c) for c in DAILY_COLUMNS[1:]]), batch_id)
-            self.received.write(changed.select(*SALE_COLUMNS), batch_id)
-        finally:
-            changed.unpersist()
+        new = latest_per_key(batch.select(*SALE_COLUMNS), ["sale_id"], "recorded_at",
+                             SALE_COLUMNS, ties_are_copies=True)
+
+        def work(tables: dict) -> dict:
+            old = self.store.nearby(tables, "sales", SALE_SCHEMA, batch, ["sale_id"]).select(
+                *[F.col(c).alias(f"o_{c}") for c in SALE_COLUMNS])
+            changed = new.join(old, new.sale_id == old.o_sale_id, "left").where(
+                F.col("o_sale_id").isNull() | (F.col("recorded_at") > F.col("o_recorded_at"))).persist()
+            try:
+                plus = changed.select(*contribution("", 1))
+                minus = changed.where(F.col("o_sale_id").isNotNull()).select(*contribution("o_", -1))
+                days = plus.unionByName(minus).where(F.col("_ok")).groupBy("sale_date").agg(
+                    *[F.sum(c).alias(c) for c in DAILY_COLUMNS[1:]])
+                return {"days": self.store.added(tables, "days", days, ["sale_date"]),
+                        "sales": self.store.merged(tables, "sales", changed.select(*SALE_COLUMNS), ["sale_id"],
+                                                   "recorded_at")}
+            finally:
+                changed.unpersist()
+
+        self.store.change(work, batch_id)
 
     def daily(self) -> DataFrame:
         """The sum of all changes; a day whose last sale was withdrawn has no row."""
-        return (self.changes.read(DAILY_SCHEMA).groupBy("sale_date")
+        return (self.store.read("days", DAILY_SCHEMA).groupBy("sale_date")
                 .agg(*[F.sum(c).alias(c) for c in DAILY_COLUMNS[1:]]).where(F.col("sales") > 0))
 
 
@@ -256,7 +230,7 @@ def stream_score_sales(spark: SparkSession, folder: str, stage: str = "Productio
     """One prediction per valid current sale of the year, kept current as the feed arrives."""
     feeds = Feeds(spark, folder)
     root = state or new_run_folder(spark, "stream_score_sales")
-    log = BatchLog(spark, f"{root}/scored_sales")
+    store = TableStore(spark, f"{root}/tables")
     _, net = load_model(feeds.model_versions, name, stage)
     # Worked out once for all batches, like a published feature table.
     houses = current_houses(feeds.houses, HOUSE_FEATURES).drop("updated_at").checkpoint()
@@ -274,11 +248,11 @@ def stream_score_sales(spark: SparkSession, folder: str, stage: str = "Productio
                   .join(F.broadcast(dates), "sale_date", "left")
                   .select("sale_id", "recorded_at", "sale_date", keep.alias("scored"),
                           F.when(keep, predicted).alias("predicted_price")))
-        log.write(scored, batch_id)
+        store.change(lambda tables: {
+            "scored": store.merged(tables, "scored", scored, ["sale_id"], "recorded_at")}, batch_id)
 
     run_until_caught_up(feed_stream(spark, folder, "house_sales"), f"{root}/_checkpoint", apply)
-    scored = latest_per_key(log.read(SCORED_SCHEMA), ["sale_id"], "recorded_at", ties_are_copies=True)
-    return (scored.where(F.coalesce("scored", F.lit(False)))
+    return (store.read("scored", SCORED_SCHEMA).where(F.coalesce("scored", F.lit(False)))
             .select("sale_id", "sale_date", "predicted_price"))
 
 

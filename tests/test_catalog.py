@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearth.ml.registry import ModelRegistry
-from hearth.ml.results import ResultStore
+from hearth.ml.results import SCHEMAS, ResultStore
 from hearth.plans.housing import Feeds
 from hearth.sources.catalog import (
     create_database, drop_database, list_tables, load_dataset, save_table)
@@ -57,17 +57,26 @@ def files_below(folder):
     return {p: p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
 
 
-def test_deleting_records_touches_no_other_file(spark, sf001, tmp_path):
-    feeds = Feeds(spark, sf001)
+def test_deleted_records_are_gone_and_other_files_stay(spark, sf01, tmp_path):
+    feeds = Feeds(spark, sf01)
     store = ResultStore(spark, str(tmp_path / "results"))
     store.import_runs(feeds.runs, feeds.run_history)
     experiment = feeds.runs.first().experiment
-    before, runs = files_below(tmp_path), store.table("runs").count()
+    gone = feeds.runs.where(F.col("experiment") == experiment).select("run_id")
+    before, others = files_below(tmp_path), store.table("runs").where(F.col("experiment") != experiment).count()
     removed = store.delete_experiment(experiment)
-    assert removed["runs"] == feeds.runs.where(F.col("experiment") == experiment).count() > 0
-    assert store.table("runs").count() == runs - removed["runs"]
+    assert removed == {"runs": gone.count(),
+                       "history": feeds.run_history.join(gone.distinct(), "run_id", "left_semi").count()}
+    assert removed["runs"] > 0 and removed["history"] > 0
+    assert store.table("runs").count() == others
+    after = files_below(tmp_path)
+    replaced = before.keys() - after.keys()  # one bucket of runs and one of histories
+    assert 1 <= len(replaced) <= 2 and all(after[p] == before[p] for p in before.keys() & after.keys())
+    for table in ("runs", "history"):  # nobody who reads the files sees the rows
+        rows = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(
+            str(tmp_path / "results" / table))
+        assert rows.where(F.col("experiment") == experiment).count() == 0
     assert store.delete_experiment(experiment) == {"runs": 0, "history": 0}
-    assert before.items() <= files_below(tmp_path).items()
 
 
 def test_deleted_version_numbers_are_not_used_again(spark, sf001, tmp_path):

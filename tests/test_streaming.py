@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.plans import features, ingest, models
 from hearth.plans.housing import Feeds
+from hearth.sources.store import TableStore
 from hearth.streaming import sales
 from tests.compare import assert_same, duck
 
@@ -58,20 +59,20 @@ class Stopped(Exception):
 
 
 def stop_at(monkeypatch, nth):
-    """Let the ``nth`` write of a stream's batch die before it begins; later ones work."""
-    calls, write = [], sales.BatchLog.write
-
-    def dying(self, rows, batch_id):
-        calls.append(batch_id)
-        if len(calls) == nth:
-            raise Stopped()
-        write(self, rows, batch_id)
-    monkeypatch.setattr(sales.BatchLog, "write", dying)
+    """Let the ``nth`` step that stores something die before it begins; later ones work."""
+    calls = []
+    for name in ("_write", "_publish"):
+        def dying(self, *args, step=getattr(TableStore, name)):
+            calls.append(step)
+            if len(calls) == nth:
+                raise Stopped()
+            return step(self, *args)
+        monkeypatch.setattr(TableStore, name, dying)
 
 
 @pytest.mark.parametrize("job, sql, key, writes", [
-    (sales.stream_ingest_sales, ingest.INGEST_SALES_FEED_SQL, "sale_id", 2),
-    (sales.stream_daily_sales, sales.DAILY_SALES_SQL, "sale_date", 4)])
+    (sales.stream_ingest_sales, ingest.INGEST_SALES_FEED_SQL, "sale_id", 4),
+    (sales.stream_daily_sales, sales.DAILY_SALES_SQL, "sale_date", 5)])
 def test_stream_survives_a_stop_between_any_writes(spark, data_root, tmp_path, monkeypatch, job, sql, key, writes):
     folder = f"{data_root}/sf0.001"
     rows = Feeds(spark, folder).house_sales.repartitionByRange(3, "recorded_at")
