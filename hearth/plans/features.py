@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators.skew import split_left_join
+from hearth.operators.asof import asof_join
 from hearth.plans.housing import (
     HOUSE_FEATURES, SALE_YEAR, SCORE_END, SCORE_START, TRAIN_END, TRAIN_START, Feeds, current_houses,
     date_feature_rows, house_feature_rows, scoring_rows, training_rows, valid_current_sales)
 from hearth.plans import sql as ref
 from hearth.session import new_run_folder
 from hearth.sources.catalog import (
-    PrimaryKeyViolation, Workspace, create_database, create_feature_table)
+    PrimaryKeyViolation, Workspace, create_database, create_feature_table, is_stored_below, set_properties,
+    table_properties)
+from hearth.sources.store import TableStore
 
 HOUSE_FEATURE_TABLE = "house_features"
 DATE_FEATURE_TABLE = "date_features"
+#: On a feature table: the newest issue time among the source rows that it was made from.
+NEWEST_SOURCE_PROP = "hearth.newest_source_at"
+HISTORY_COLUMNS = ["house_id", "updated_at", *HOUSE_FEATURES]
 
 
 def open_workspace(spark: SparkSession, job: str, folder: str | None = None) -> Workspace:
@@ -29,15 +36,15 @@ def open_workspace(spark: SparkSession, job: str, folder: str | None = None) ->
     return ws
 
 
-def checked_current_houses(houses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def checked_current_houses(houses: DataFrame) -> tuple[DataFrame, DataFrame, dt.datetime | None]:
     """Current houses, failing when two different rows share a house's newest updated_at.
 
     One aggregate finds both the newest row (greatest values after updated_at)
     and the least row at the same updated_at; they differ only on such a tie. NULL
     sorts below and NaN above all numbers, so the least row is found by turning
     that order round for each measure.
-    Returns the current houses and the cached aggregate behind them, which the
-    caller unpersists once it has written them.
+    Returns the current houses, the cached aggregate behind them, which the caller
+    unpersists once it has written them, and the newest updated_at.
     """
     measures = list(current_houses(houses).columns[2:])
     newest = F.max(F.struct("updated_at", *measures))
@@ -46,25 +53,27 @@ def checked_current_houses(houses: DataFrame) -> tuple[DataFrame, DataFrame]:
     agg = houses.groupBy("house_id").agg(newest.alias("_n"), least.alias("_l")).persist()
     tie = ~F.struct(F.col("_n.updated_at"), *[F.col(f"_n.{m}") for m in measures]).eqNullSafe(
         F.struct(F.col("_l.updated_at"), *[(-F.col(f"_l.{m}.v")).alias(m) for m in measures]))
-    clash = agg.where(tie | F.col("house_id").isNull()).select("house_id").limit(5).collect()
-    if clash:
+    clash = tie | F.col("house_id").isNull()
+    clashes, example, newest_at = agg.agg(F.count_if(clash), F.min(F.when(clash, F.col("house_id"))),
+                                          F.max("_n.updated_at")).first()
+    if clashes:
         agg.unpersist()
-        raise PrimaryKeyViolation(
-            f"house ids {[r.house_id for r in clash]} are NULL or have two different rows "
-            "at their newest updated_at")
+        raise PrimaryKeyViolation(f"{clashes} house ids, such as {example}, are NULL or have two different rows "
+                                  "at their newest updated_at")
     current = agg.select("house_id", *[F.col(f"_n.{m}").alias(m) for m in ["updated_at", *measures]])
-    return current, agg
-
+    return current, agg, newest_at
 
 
 def publish_house_feature_table(spark: SparkSession, ws: Workspace, houses: DataFrame) -> str:
     name = f"{ws.features}.{HOUSE_FEATURE_TABLE}"
-    current, cached = checked_current_houses(houses)
+    current, cached, newest_at = checked_current_houses(houses)
     # The check above already rejected NULL and repeated keys in the same aggregate.
     try:
         create_feature_table(house_feature_rows(current), name, ws.table_path(name), ["house_id"],
                              "Current house versions: age band, location label and five measures",
                              keys_checked=True)
+        if newest_at is not None:
+            set_properties(spark, name, {NEWEST_SOURCE_PROP: newest_at.isoformat()})
     finally:
         cached.unpersist()
     return name
@@ -132,48 +141,58 @@ def build_scoring_set(spark: SparkSession, folder: str, start: str = SCORE_START
                         hot=feeds.hot_houses())
 
 
+def stored_house_history(spark: SparkSession, ws: Workspace, houses: DataFrame) -> DataFrame:
+    """All versions of the house features that were ever delivered, after adding those of ``houses``.
+
+    The history is stored in the workspace; versions that it holds already change nothing.
+    """
+    store = TableStore(spark, ws.path("history"))
+    versions = houses.select(*HISTORY_COLUMNS)
+    store.change(lambda tables: {
+        "houses": store.merged(tables, "houses", versions, ["house_id", "updated_at"], [])})
+    return store.read("houses", versions.schema)
+
+
 def point_in_time_training_set(spark: SparkSession, folder: str, start: str = TRAIN_START,
-                               end: str = TRAIN_END) -> DataFrame:
+                               end: str = TRAIN_END, workspace: str | None = None) -> DataFrame:
     """The training set with each sale's house features as known when the sale was recorded.
 
-    A house's few versions travel as one array, so a sale never meets them as rows of
-    its own, and houses with very many sales are joined by broadcast.
+    The features come from the stored history of a ``workspace``, or of a new one.
     """
-    return point_in_time_rows(Feeds(spark, folder), start, end).drop("sale_date", "recorded_at")
+    ws = open_workspace(spark, "point_in_time_training_set", workspace)
+    return point_in_time_rows(Feeds(spark, folder), start, end, ws).drop("sale_date", "recorded_at")
 
 
-def point_in_time_rows(feeds: Feeds, start: str, end: str) -> DataFrame:
+def point_in_time_rows(feeds: Feeds, start: str, end: str, ws: Workspace) -> DataFrame:
     """The rows of :func:`point_in_time_training_set` with the sale's date and arrival beside them."""
-    versions = feeds.houses.groupBy("house_id").agg(
-        F.collect_set(F.struct("updated_at", *HOUSE_FEATURES)).alias("versions"))
+    history = stored_house_history(feeds.spark, ws, feeds.houses)
     sales = valid_current_sales(feeds.house_sales).where(
-        F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    known = F.array_max(F.filter("versions", lambda v: v["updated_at"] <= F.col("recorded_at")))
-    return (split_left_join(sales, versions, ["house_id"], feeds.hot_houses())
-            .withColumn("known", known)
-            .select("sale_id", *[F.col(f"known.{c}").alias(c) for c in HOUSE_FEATURES],
-                    F.month("sale_date").cast("bigint").alias("month"),
-                    F.dayofyear("sale_date").cast("bigint").alias("day_of_year"), "price",
-                    "sale_date", "recorded_at"))
+        F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(
+            "sale_id", "house_id", "sale_date", "recorded_at", "price")
+    return asof_join(sales, history, ["house_id"], "recorded_at", "updated_at", HOUSE_FEATURES).select(
+        "sale_id", *HOUSE_FEATURES, F.month("sale_date").cast("bigint").alias("month"),
+        F.dayofyear("sale_date").cast("bigint").alias("day_of_year"), "price", "sale_date", "recorded_at")
 
 
-def feature_table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def feature_table_freshness(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """Rows, newest source time and lag behind the sales feed of both feature tables.
 
-    The tables are published first. The lag is in whole seconds, rounded down, and NULL
-    for the calendar, whose source carries no times.
+    Tables that the ``workspace`` holds are measured as they stand; others are published
+    first. The lag is in whole seconds, rounded down, and NULL for the calendar, whose source
+    carries no times.
     """
     feeds = Feeds(spark, folder)
-    ws = open_workspace(spark, "feature_table_freshness")
-    house_table = publish_house_feature_table(spark, ws, feeds.houses)
-    date_table = publish_date_feature_table(spark, ws, feeds.vacations)
-    issued = feeds.houses.agg(F.max("updated_at")).scalar()
+    ws = open_workspace(spark, "feature_table_freshness", workspace)
+    house_table, date_table = f"{ws.features}.{HOUSE_FEATURE_TABLE}", f"{ws.features}.{DATE_FEATURE_TABLE}"
+    if not is_stored_below(spark, house_table, ws.root):
+        publish_house_feature_table(spark, ws, feeds.houses)
+    if not is_stored_below(spark, date_table, ws.root):
+        publish_date_feature_table(spark, ws, feeds.vacations)
     fed = feeds.house_sales.agg(F.max("recorded_at")).scalar()
-    tables = [(HOUSE_FEATURE_TABLE, house_table, issued),
-              (DATE_FEATURE_TABLE, date_table, F.lit(None).cast("timestamp"))]
     sizes = [spark.table(table).agg(F.count("*").alias("rows")).select(
-        F.lit(name).alias("feature_table"), "rows", source.alias("newest_source_at"))
-        for name, table, source in tables]
+        F.lit(name).alias("feature_table"), "rows",
+        F.lit(table_properties(spark, table).get(NEWEST_SOURCE_PROP)).cast("timestamp").alias("newest_source_at"))
+        for name, table in ((HOUSE_FEATURE_TABLE, house_table), (DATE_FEATURE_TABLE, date_table))]
     lag = F.unix_micros(fed) - F.unix_micros("newest_source_at")
     return sizes[0].unionByName(sizes[1]).withColumn(
         "lag_seconds", F.floor(lag / 1_000_000).cast("bigint"))

@@ -197,21 +197,24 @@ def train_raw_features_model(spark: SparkSession, folder: str,
 def continue_training_run(spark: SparkSession, folder: str, version: int = 6,
                           name: str = MODEL_NAME, epochs: int = 35,
                           workspace: str | None = None) -> DataFrame:
-    """Continue a stored model from its weights, on all training rows (and optimizer state, when stored).
+    """Continue a stored model twice, on all training rows; returns the last one's test predictions.
 
-    The stored scaler and feature order are kept; the new fit is logged as a child
-    of the stored model's run and registered as the next version.
+    The first fit starts from ``version``, with its optimizer state when one is stored. Its
+    result is registered and loaded again for the second fit. The stored scaler and feature
+    order are kept, and each fit is logged as a child of the run that it continues.
     """
     feeds = Feeds(spark, folder)
     stores = open_stores(spark, "continue_training_run", feeds, workspace=workspace)
-    row, start = load_model(stores.registry.table(), name, version=version)
-    prepared = prepare(price_training_rows(spark, feeds), start.features, validation=0.0)
-    opt_state = stores.registry.optimizer_state(name, version)
-    config = TrainConfig(hidden=tuple(w.shape[1] for w in start.weights[:-1]), epochs=epochs)
-    _, _, preds, _ = train_and_log(spark, stores, prepared, config, name,
-                                   parent_run_id=row["run_id"], initial=start,
-                                   initial_opt=opt_state, use_model_scaler=True,
-                                   params={"continued_from": f"{name}/{version}"})
+    prepared = preds = None
+    for _ in range(2):
+        row, start = load_model(stores.registry.table(), name, version=version)
+        if prepared is None:
+            prepared = prepare(price_training_rows(spark, feeds), start.features, validation=0.0)
+        config = TrainConfig(hidden=tuple(w.shape[1] for w in start.weights[:-1]), epochs=epochs)
+        _, version, preds, _ = train_and_log(
+            spark, stores, prepared, config, name, parent_run_id=row["run_id"], initial=start,
+            initial_opt=stores.registry.optimizer_state(name, version), use_model_scaler=True,
+            params={"continued_from": f"{name}/{version}"})
     return preds
 
 
@@ -228,18 +231,17 @@ def holdout_frame(prepared: Prepared) -> DataFrame:
 
 def search_shards(prepared: Prepared, seed: int = 0):
     """Shard rows for a search: training rows fit, test rows are the scored hold-out."""
-    return prepare_shards(holdout_frame(prepared), KEY, prepared.features, LABEL, "_hold", [], seed)
+    return prepare_shards(holdout_frame(prepared), KEY, prepared.features, LABEL, "_hold", seed)
 
 
 def run_trials(spark: SparkSession, prepared: Prepared, trials: Sequence, epochs: int = SEARCH_EPOCHS,
                seed: int = 0, shards=None) -> list[tuple]:
-    """Train one network per trial in the same jobs; returns (trial, hold-out MSE, status).
+    """Train one network per trial side by side; returns (trial, hold-out MSE, status).
 
     ``trials`` are :class:`hearth.ml.search.Trial` values; ``shards`` (from
-    :func:`search_shards`) lets the waves of one search share their rows.
+    :func:`search_shards`) lets the waves of one search share their rows, which stay cached.
     """
-    base = shards if shards is not None else search_shards(prepared, seed)
-    data = base.for_trials([t.trial_id for t in trials])
+    data = shards if shards is not None else search_shards(prepared, seed)
     states = {}
     for t in trials:
         config = TrainConfig(hidden=(t.dense_l1, t.dense_l2), optimizer=t.optimizer_name,
@@ -248,9 +250,10 @@ def run_trials(spark: SparkSession, prepared: Prepared, trials: Sequence, epochs
         states[t.trial_id] = new_state(config, prepared.features, prepared.scaler.mean,
                                        prepared.scaler.scale)
     try:
-        run_wave(spark, data, states)
+        run_wave(spark, data, states, raise_errors=False)
     finally:
-        data.release()
+        if shards is None:
+            data.release()
     out = []
     for t in trials:
         loss = states[t.trial_id].history[-1]["val_loss"] if states[t.trial_id].history else None
@@ -293,6 +296,7 @@ def tune_hyperparameters(spark: SparkSession, folder: str, max_evals: int = 30,
         else:
             batch = tpe_propose([(t, loss) for t, loss, _ in finished], size, len(finished), seed)
         finished += run_trials(spark, prepared, batch, epochs, seed, shards)
+    shards.release()
     table = trial_rows(spark, experiment, finished)
     stores.results.append({"trials": table})
     best = min((loss for _, loss, status in finished if status == "ok"), default=None)

@@ -23,6 +23,8 @@ RUNTIME_CONF = {
     # Rows can hold whole documents, so a batch for Python is bounded by its bytes as well.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # A union runs the tasks of all its sides, also where they are partitioned alike.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

@@ -87,6 +87,17 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
 
 
+def is_stored_below(spark: SparkSession, name: str, root: str) -> bool:
+    """Whether the catalog has table ``name`` with its files in the folder ``root``."""
+    if not spark.catalog.tableExists(name):
+        return False
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    places = [(details.data_type if details else ""), root]
+    # The catalog may write the same path with or without a scheme and with more slashes.
+    place, folder = [p[p.find(":") + 1:].strip("/") for p in places]
+    return place.startswith(folder + "/")
+
+
 def table_primary_key(spark: SparkSession, name: str) -> list[str]:
     value = table_properties(spark, name).get(PRIMARY_KEY_PROP)
     if not value:

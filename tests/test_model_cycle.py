@@ -81,7 +81,7 @@ def test_jobs_share_a_workspace(spark, sf001, tmp_path):
     state = registry.optimizer_state("house_price", version)
     assert state is not None and state.any()
     training.continue_training_run(spark, sf001, version, epochs=1, workspace=shared)
-    assert registry.next_version("house_price") == version + 2
+    assert registry.next_version("house_price") == version + 3
 
 
 def test_retrained_model_follows_prices(spark, sf01):

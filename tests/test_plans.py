@@ -49,7 +49,7 @@ def test_dedup_aggregates_before_the_shuffle(spark, sf01):
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(sale_id")
 
 
-def test_epoch_jobs_read_partitioned_cache_without_shuffle(spark):
+def test_trials_train_side_by_side_on_shared_rows(spark):
     import numpy as np
     import pandas as pd
     from hearth.ml.training import _STEP_SCHEMA, _step_function, prepare_shards
@@ -57,12 +57,13 @@ def test_epoch_jobs_read_partitioned_cache_without_shuffle(spark):
     # Made-up rows: only the shape of the plan matters here.
     df = spark.createDataFrame(pd.DataFrame({"k": np.arange(400), "a": rng.normal(size=400),
                                              "y": rng.normal(size=400)}))
-    for rows_per_shard in (100, 1000):
-        data = prepare_shards(df, "k", ["a"], "y", None, [0, 1], rows_per_shard=rows_per_shard)
-        step = data.partitioned().groupBy("_shard").applyInPandas(
-            _step_function(None, ["a"], {}), _STEP_SCHEMA)
-        top = plan_of(step).split("InMemoryRelation")[0]
-        assert "Exchange" not in top
+    for rows_per_shard, shards in ((100, 4), (1000, 1)):
+        data = prepare_shards(df, "k", ["a"], "y", None, rows_per_shard=rows_per_shard)
+        for wave in (range(30), range(30, 40)):
+            step = data.for_trials(wave).mapInPandas(_step_function(None, 1, set(), True), _STEP_SCHEMA)
+            assert step.rdd.getNumPartitions() == shards * len(wave)
+            top = plan_of(step).split("InMemoryRelation")[0]
+            assert "Exchange" not in top and "InMemoryTableScan" in top
         data.release()
 
 

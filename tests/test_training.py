@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from hearth.ml.estimator import MLPRegressor
@@ -114,9 +116,9 @@ def test_best_trial_skips_failures_and_breaks_ties(spark):
 def test_wave_over_several_shards_trains_each_trial(spark):
     from hearth.ml.training import prepare_shards, run_wave
     df = planted(spark, 2000, 3)
-    data = prepare_shards(df, "k", ["a", "b"], "y", "hold", [0, 1], rows_per_shard=500)
+    data = prepare_shards(df, "k", ["a", "b"], "y", "hold", rows_per_shard=500)
     assert data.shards == 4
-    assert data.partitioned().count() == 2000  # no copy per trial
+    assert data.rows.count() == 4  # one packed row per shard
     states = {t: new_state(TrainConfig(hidden=(8, 8), learning_rate=lr, epochs=4, patience=None,
                                        seed=t), ["a", "b"])
               for t, lr in ((0, 0.01), (1, 0.003))}
@@ -129,10 +131,16 @@ def test_wave_over_several_shards_trains_each_trial(spark):
 
 def test_raising_trial_spares_the_others(spark, monkeypatch):
     from hearth.ml.training import prepare_shards, run_wave
-    data = prepare_shards(planted(spark, 400, 3), "k", ["a", "b"], "y", "hold", [0, 1], rows_per_shard=200)
+    data = prepare_shards(planted(spark, 400, 3), "k", ["a", "b"], "y", "hold", rows_per_shard=200)
     states = {t: new_state(TrainConfig(hidden=(4, 4), epochs=2, patience=None, seed=t), ["a", "b"])
               for t in (0, 1)}
     states[1].config = TrainConfig(hidden=(4, 4), epochs=2, patience=None, batch_size="broken")
-    run_wave(spark, data, states)
+    run_wave(spark, data, states, raise_errors=False)
     assert math.isfinite(states[0].history[-1]["val_loss"])
     assert not math.isfinite(states[1].history[-1]["val_loss"])
+    # Alone in its wave, the trial fails in the same way, unless errors are wanted.
+    lone = {1: new_state(states[1].config, ["a", "b"])}
+    run_wave(spark, data, lone, raise_errors=False)
+    assert not math.isfinite(lone[1].history[-1]["val_loss"])
+    with pytest.raises(PythonException):
+        run_wave(spark, data, {1: new_state(states[1].config, ["a", "b"])})
