@@ -16,7 +16,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
@@ -128,6 +128,10 @@ def linked_prints(prints: DataFrame) -> DataFrame:
     return pairs.unionByName(around).distinct()
 
 
+def digits(value: str | Column) -> Column:
+    return F.lpad(F.lower(F.hex(value)), 16, "0")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id of its near-duplicate group.
 
@@ -146,8 +150,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = written(named.join(smallest, "root").select("print", "component_id"),
                          "fingerprint_groups")
-    return prints.join(components, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    return prints.join(components, "print").select("doc_id", digits("print").alias("fingerprint"), "component_id")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,11 +159,23 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without near duplicates of a document with a smaller doc_id.
+    """One row of each group of near duplicates: the one with the smallest doc_id.
 
-    Rows keep all their columns; rows without a doc_id stay.
+    Rows keep all their columns. Repeated rows belong to one group. A row without doc_id stays only
+    if its whole group has none; such a group keeps one row for each fingerprint.
     """
     configure(spark)
-    copies = written(near_duplicates(docs).filter("doc_id != component_id")
-                     .select("doc_id").distinct(), "near_copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    near = written(near_duplicates(docs), "near_duplicates")
+    # Where several rows have one id or none, the id does not say which of them to keep.
+    shared = written(near.groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1 or _id is null").select("_id"),
+                     "shared_ids")
+    gone = written(near.filter("doc_id != component_id").select(F.col("doc_id").alias("_id")).union(shared).distinct(),
+                   "near_copies")
+    single = docs.filter("doc_id is not null").join(gone, docs["doc_id"] == gone["_id"], "left_anti")
+    groups = near.select(F.col("fingerprint").alias("_print"), F.col("component_id").alias("_group")).distinct()
+    several = (docs.join(shared, docs["doc_id"].eqNullSafe(shared["_id"]), "left_semi")
+               .withColumn("_print", digits(fingerprint("text"))).join(groups, "_print")
+               .filter(F.col("doc_id").eqNullSafe(F.col("_group")))
+               .withColumn("_print", F.when(F.col("_group").isNull(), F.col("_print")))
+               .dropDuplicates(["_group", "_print"]))
+    return single.select(*docs.columns).unionByName(several.select(*docs.columns))

@@ -5,9 +5,11 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Row
 
-from hearth.llm import simhash
+from hearth.llm import components, simhash
 from hearth.llm.components import connect
+from hearth.llm.tables import written
 
 # Made-up texts: copies, near copies, empty and wordless ones, and one very long word.
 BASE = " ".join(f"word{i % 37}x{i}" for i in range(400))
@@ -71,11 +73,29 @@ def test_long_chain_and_empty_graph(spark):
     assert connect(chain.filter("a < 0")).count() == 0
 
 
+def test_long_chains_join_in_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "written", lambda frame, name: steps.append(name) or written(frame, name))
+    order = [0, *range(400, 0, -1)]
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {(r.node, r.root) for r in components.connect(chain).collect()} == {(i, 0) for i in range(401)}
+    assert steps.count("joined_roots") <= 12
+
+
+def test_repeated_rows_go(spark, tmp_path):
+    rows = [(1, BASE, "s"), (1, BASE, "s"), (None, BASE, "s"), (None, BASE, "s"), (2, BASE, "s"), (2, "another text", "s"),
+            (None, "third text of words", "s"), (None, "third text of words", "s")]
+    kept = simhash.drop_near_duplicates(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), str(tmp_path)).collect()
+    assert sorted(map(str, kept)) == sorted(
+        str(Row(doc_id=i, text=t, source="s")) for i, t in [(1, BASE), (2, "another text"), (None, "third text of words")])
+
+
 def test_one_document_of_each_group_stays(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, "s") for i, t in TEXTS if i != 1] + [(1, BASE, "s")],
                                  "doc_id long, text string, source string")
     kept = simhash.drop_near_duplicates(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} >= {None, 1, 5, 8, 11}
-    assert {r.doc_id for r in kept.collect()}.isdisjoint({2, 3, 4, 6, 7})
+    assert {r.doc_id for r in kept.collect()} >= {1, 5, 8, 10, 11}
+    assert {r.doc_id for r in kept.collect()}.isdisjoint({None, 2, 3, 4, 6, 7})
     assert simhash.near_duplicates(docs.filter("doc_id < 0")).count() == 0
