@@ -36,6 +36,8 @@ KNOWN_SHARE = 1 / 2_000_000
 #: Sum of squared slopes that a parameter starts from; it keeps the first steps short.
 CAUTION = 10.0
 WIDTH, NOISE, BATCH, STEP = 16, 32, 256, 0.15
+#: Tokens that one task learns from in a row, and how often all shards are gone through.
+SHARD_TOKENS, ROUNDS = 4_000_000, 2
 TEST_FOLD = 1
 
 
@@ -175,28 +177,70 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def train_model(docs: DataFrame, words: Vocabulary, shares: np.ndarray) -> LogBilinear:
-    """Pass over all documents once, averaging what the tasks learn by their tokens."""
-    start = LogBilinear.fresh(shares).flat
-    noise = shares / shares.sum()
+def training_shards(docs: DataFrame, words: Vocabulary, tokens: int) -> DataFrame:
+    """The classes of every text as 16-bit numbers, dealt to shards of about SHARD_TOKENS tokens.
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, past = LogBilinear(start.copy()), np.full(len(start), CAUTION, np.float32)
-        rng, tokens = np.random.default_rng(7), 0
+    A text's shard and place follow from its id and words, not from where it lies.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, codes, begins in encode_texts(batch.column(0)):
-                own.train(words.find(codes)[1], begins, noise, past, rng)
-                tokens += len(codes)
-        if tokens:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(start))), pa.array(own.flat.astype(float) * tokens),
-                 pa.array(np.full(len(start), tokens))], names=["place", "value", "tokens"])
+            for first, codes, begins in encode_texts(batch.column(1)):
+                classes = words.find(codes)[1].astype(np.uint16)
+                texts = [classes[a:b].tobytes() for a, b in zip(begins, begins[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(texts, pa.binary())],
+                                                 names=["doc_id", "classes"])
+
+    order = F.xxhash64("doc_id", "classes")
+    shards = tokens // SHARD_TOKENS + 1
+    return written(
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, classes binary")
+        .select(F.pmod(order, F.lit(shards)).alias("shard"), order.alias("place"), "classes")
+        .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "place"), "training_shards")
 
-    mean = (docs.select("text").mapInArrow(learn, "place long, value double, tokens long")
-            .groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow())
-    flat = start.copy()
-    flat[mean["place"].to_numpy()] = mean["value"].to_numpy()
-    return LogBilinear(flat)
+
+def train_model(docs: DataFrame, words: Vocabulary, shares: np.ndarray, tokens: int) -> LogBilinear:
+    """Pass over all documents in several rounds.
+
+    In each round every shard learns from the same start, and the results are averaged by
+    their tokens. So what is learnt depends on the texts alone, not on the number of tasks.
+    """
+    shards = training_shards(docs, words, tokens).select("shard", "classes")
+    noise = shares / shares.sum()
+    flat = LogBilinear.fresh(shares).flat
+    state = np.concatenate([flat, np.full(len(flat), CAUTION)]).astype(float)
+    for round_number in range(ROUNDS):
+        def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = state,
+                  seed: int = round_number) -> Iterator[pa.RecordBatch]:
+            total, weight, shard = np.zeros(len(start)), 0, None
+            own, past, seen, rng = None, None, 0, None
+
+            def learnt() -> np.ndarray:
+                return seen * np.concatenate([own.flat, past]).astype(float) if seen else 0.0
+
+            for batch in batches:
+                numbers = batch.column(0).to_numpy()
+                for rows in np.split(np.arange(len(numbers)), np.flatnonzero(np.diff(numbers)) + 1):
+                    if not len(rows):
+                        continue
+                    if numbers[rows[0]] != shard:
+                        total, weight, shard, seen = total + learnt(), weight + seen, numbers[rows[0]], 0
+                        own, past = LogBilinear(start[:len(start) // 2]), start[len(start) // 2:].astype(np.float32)
+                        rng = np.random.default_rng([seed, shard])
+                    texts = batch.column(1).slice(rows[0], len(rows)).to_pylist()
+                    classes = np.frombuffer(b"".join(texts), np.uint16).astype(np.int64)
+                    own.train(classes, np.cumsum([0, *[len(t) // 2 for t in texts]]), noise, past, rng)
+                    seen += len(classes)
+            total, weight = total + learnt(), weight + seen
+            if weight:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(len(start))), pa.array(total), pa.array(np.full(len(start), weight))],
+                    names=["place", "value", "tokens"])
+
+        mean = (shards.mapInArrow(learn, "place long, value double, tokens long")
+                .groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow())
+        state = state.copy()
+        state[mean["place"].to_numpy()] = mean["value"].to_numpy()
+    return LogBilinear(state[:len(flat)])
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -234,7 +278,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     shares[:len(heads)] += heads["n"].to_numpy()
     shares[END_CLASS] += times[-1]
     shares[HEAD_WORDS + 1:] = within
-    model = train_model(training, words, shares / shares.sum())
+    model = train_model(training, words, shares / shares.sum(), total)
     whole = total + 0.5 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,33 +291,42 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 inner = np.flatnonzero(here & (kind > END_CLASS))
                 logs[inner] += np.log10((found[inner] + 0.5) / within[kind[inner] - END_CLASS - 1])
                 base = np.where(here, np.log10((found + 0.5) / whole), 0.0)
-                rare = np.flatnonzero(~here)
                 texts = len(begins) - 1
+                # Each rare word once for every text, with the times it occurs there.
+                rare = np.flatnonzero(~here)
+                owner, rare = np.searchsorted(begins, rare, "right") - 1, codes[rare]
+                order = np.lexsort((rare, owner))
+                owner, rare = owner[order], rare[order]
+                each = np.flatnonzero(np.append(True, (np.diff(owner) > 0) | (np.diff(rare) > 0))[:len(rare)])
+                times = np.diff(each, append=len(rare))
+                owner, rare = owner[each], rare[each]
 
                 def column(per_text: np.ndarray) -> pa.Array:
                     return pa.array(np.append(per_text, np.zeros(len(rare), per_text.dtype)))
 
-                rows = np.append(np.arange(texts), np.searchsorted(begins, rare, "right") - 1) + first
-                word = np.append(np.zeros(texts, np.int64), codes[rare].view(np.int64))
+                rows = np.append(np.arange(texts), owner) + first
+                word = np.append(np.zeros(texts, np.int64), rare.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(i).take(pa.array(rows)) for i in (0, 1)],
-                     pa.array(word, mask=np.arange(len(word)) < texts), column(np.diff(begins)),
+                     pa.array(word, mask=np.arange(len(word)) < texts),
+                     pa.array(np.append(np.ones(texts, np.int64), times)), column(np.diff(begins)),
                      *[column(np.add.reduceat(x, begins[:-1])) for x in (here.astype(int), base, logs)]],
-                    names=["row", "doc_id", "word", "n_tokens", "n_known", "base_score", "score"])
+                    names=["row", "doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"])
 
     parts = written(docs.select(F.monotonically_increasing_id().alias("row"),
                                 F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "row long, doc_id long, word long, n_tokens long, n_known long,"
+        score, "row long, doc_id long, word long, times long, n_tokens long, n_known long,"
                " base_score double, score double"), "text_scores")
     smooth = F.coalesce("n", F.lit(0)) + 0.5
     share = smooth / F.element_at(F.array(*map(F.lit, within.tolist())), (tail + 1).cast("int"))
-    rare = parts.filter("word is not null").select("row", "doc_id", "word").join(
+    rare = parts.filter("word is not null").select("row", "doc_id", "word", "times").join(
         counts, "word", "left").select(
         "row", "doc_id", F.lit(0).cast("long").alias("n_tokens"),
-        F.col("n").isNotNull().cast("long").alias("n_known"),
-        F.log10(smooth / whole).alias("base_score"), F.log10(share).alias("score"))
+        F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("n_known"),
+        (F.col("times") * F.log10(smooth / whole)).alias("base_score"),
+        (F.col("times") * F.log10(share)).alias("score"))
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    return (parts.filter("word is null").drop("word").unionByName(rare).groupBy("row")
+    return (parts.filter("word is null").drop("word", "times").unionByName(rare).groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), *sums)
             .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                     "base_score", "score"))
