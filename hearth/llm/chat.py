@@ -1,8 +1,8 @@
 """Training windows from conversations, with a mask over what the model learns.
 
-Prefix sums of turn lengths cut a conversation between turns into spans of about
-one budget. Each span becomes a window that begins with the system turn and a few
-earlier turns; assistant texts count for the loss only where they appear first.
+Prefix sums of turn lengths cut a conversation between turns into spans. Each span becomes a
+window that begins with the system turn and a few earlier turns, all within one budget;
+assistant texts count for the loss only where they appear first.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: New tokens in a window; the last turn may exceed it, since turns stay whole.
+#: Tokens of a window, marks, history and system turn included.
 WINDOW_TOKENS = 512
 #: At most so many earlier turns are repeated, of together at most so many tokens.
 HISTORY_TURNS, HISTORY_TOKENS = 2, 128
@@ -40,7 +40,8 @@ def format_windows(turns: DataFrame, budget: int = WINDOW_TOKENS) -> DataFrame:
 
     ``loss`` lists the parts of ``text`` (start and length in characters) that are
     trained on; the first ``n_repeated`` turns of a window stand in an earlier one
-    already. Turns go by turn number, then role, then text, nulls first; a null text
+    already. Only a turn that is too long for the budget beside the system turn exceeds it, in a
+    window without history. Turns go by turn number, then role, then text, nulls first; a null text
     or role is empty. Repeated rows are turns of their own.
     """
     order = "partition by conv_id order by turn, role, content"
@@ -50,15 +51,25 @@ def format_windows(turns: DataFrame, budget: int = WINDOW_TOKENS) -> DataFrame:
              .withColumn("place", F.expr(f"row_number() over ({order})"))
              .withColumn("before", F.expr(f"sum(tokens) over ({order} rows unbounded preceding)")
                          - F.col("tokens"))
-             .withColumn("span", F.floor(F.col("before") / budget))
+             .withColumn("system", F.expr(
+                 f"first(if(role = 'system', tokens, 0)) over ({order} rows unbounded preceding)"))
+             # Cells of the prefix sums: turns inside a cell stay together. One that reaches beyond
+             # its cell ends their span if there is room, or is a span of its own.
+             .withColumn("room", F.greatest(F.lit(1), budget - HISTORY_TOKENS - F.col("system")))
+             .withColumn("cell", F.floor(F.col("before") / F.col("room")))
+             .withColumn("cell_begins", F.expr("min(before) over (partition by conv_id, cell)"))
+             .withColumn("begins", (F.col("cell") > F.expr(f"coalesce(lag(cell) over ({order}), -1)")) | (
+                 F.col("before") + F.col("tokens") - F.col("cell_begins") > F.col("room")))
+             .withColumn("span", F.expr(f"count_if(begins) over ({order} rows unbounded preceding) - 1"))
+             .withColumn("left", budget - F.col("system") - F.expr("sum(tokens) over (partition by conv_id, span)"))
              .withColumn("last_span", F.expr("max(span) over (partition by conv_id)")))
     later = []
     for step in range(1, HISTORY_TURNS + 1):
         next_span = F.expr(f"lead(span, {step}) over ({order})")
         previous = F.expr(f"lead(span, {step - 1}) over ({order})")
         gap = F.expr(f"lead(before, {step}) over ({order})") - F.col("before")
-        turns = turns.withColumn(f"again{step}", F.when(
-            (next_span > previous) & (gap <= HISTORY_TOKENS), next_span))
+        free = F.least(F.lit(HISTORY_TOKENS), F.expr(f"lead(left, {step}) over ({order})"))
+        turns = turns.withColumn(f"again{step}", F.when((next_span > previous) & (gap <= free), next_span))
         later.append(F.col(f"again{step}"))
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
     windows = F.when(is_system, F.sequence("span", "last_span")).otherwise(

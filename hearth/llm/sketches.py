@@ -20,7 +20,7 @@ from hearth.llm.words import chunks, mix
 SHINGLE_BYTES = 12
 #: One hash in so many is kept.
 KEEP_ONE_IN = 8
-#: The hash's upper half decides whether it is kept, its lower half is what is kept.
+#: Hashes below this are kept, of which the upper 32 bits are stored.
 LIMIT = np.uint64((1 << 64) // KEEP_ONE_IN)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -28,7 +28,7 @@ _STEP = np.uint64(0xD1342543DE82EF95)
 def text_sketches(texts: pa.Array) -> list[np.ndarray]:
     """The sorted kept hashes of each text (null and empty texts have none).
 
-    Where no hash is below the threshold, the lowest one is kept.
+    Where no hash is below the threshold, the lowest one is kept; ``merge`` tells it by its size.
     """
     found = []
     for _, _, data, starts in chunks(texts):
@@ -53,7 +53,7 @@ def text_sketches(texts: pa.Array) -> list[np.ndarray]:
                 for code in codes[a:b]:
                     value = value * _STEP + code
                 lowest = mix(value)[:int(b > a)]
-            found.append(np.unique(lowest.astype(np.uint32)))
+            found.append(np.unique((lowest >> np.uint64(32)).astype(np.uint32)))
     return found
 
 
@@ -69,7 +69,9 @@ def decode(sketch: str | None) -> np.ndarray:
 
 def merge(sketches: list[np.ndarray]) -> np.ndarray:
     """The sketch of all texts together."""
-    return np.unique(np.concatenate(sketches)) if sketches else np.zeros(0, np.uint32)
+    found = np.unique(np.concatenate(sketches)) if sketches else np.zeros(0, np.uint32)
+    below = np.searchsorted(found, LIMIT >> np.uint64(32))
+    return found[:max(1, below)]
 
 
 @arrow_udf(StringType())

@@ -2,7 +2,8 @@
 
 A host's reputation is the posterior of its rate of bad pages. Its prior comes
 from the registered domain, whose own prior comes from the public suffix, so that
-hosts with few judged pages lean on their surroundings (empirical Bayes).
+hosts with few judged pages lean on their surroundings (empirical Bayes). Pages are judged
+by what they hold: one that consists of links for the most part is bad.
 """
 
 from __future__ import annotations
@@ -33,6 +34,16 @@ BAD_RATE = 0.5
 CAUTION = 1.645
 
 
+#: A page with more links than one for so many words is bad.
+WORDS_PER_LINK = 4
+
+
+def is_link_page(html: str) -> Column:
+    """1 for a page that is mostly links, 0 for another one, null without html."""
+    words = F.regexp_count(F.regexp_replace(html, "<[^<>]*>", " "), F.lit(r"\S+"))
+    return (F.regexp_count(html, F.lit(r"(?i)<a\s")) * WORDS_PER_LINK > words).cast("long")
+
+
 def split_url(url: str) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path; both empty for a null url or one without ``://``."""
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -78,35 +89,41 @@ def host_reputation(pages: DataFrame) -> DataFrame:
              .withColumn("domain", F.when(long_suffix.isNull(), F.substring_index(name, ".", -2))
                          .otherwise(F.substring_index(name, ".", -3))))
     levels = written(hosts, "host_outcomes")
-    prior = levels.agg(F.sum("bad") / F.sum("seen")).first()[0] or 0.0
+    prior = levels.agg(F.try_divide(F.sum("bad"), F.sum("seen"))).first()[0] or 0.0
+    mean = (F.col("bad") + F.col("worth") * F.col("prior")) / (F.col("seen") + F.col("worth"))
     parents = None
     for level, above in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
         keys = [k for k in (level, above) if k]
         groups = levels.groupBy(*keys).agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen"))
-        groups = (groups.join(parents, above) if parents is not None
-                  else groups.withColumn("prior", F.lit(prior)))
+        if parents is None:
+            groups = groups.withColumn("prior", F.lit(prior))
+        else:
+            # A group's own pages must not count again through the prior, so they are taken out of it.
+            groups = groups.join(parents, above).select(*keys, "bad", "seen", (
+                (F.col("all_bad") - F.col("bad") + F.col("all_worth") * F.col("all_prior"))
+                / (F.col("all_seen") - F.col("seen") + F.col("all_worth"))).alias("prior"))
         groups = written(groups, f"{level}_outcomes")
-        worth = _strength(groups)
-        mean = (F.col("bad") + worth * F.col("prior")) / (F.col("seen") + worth)
-        parents = groups.select(level, mean.alias("prior"))
-    weight = F.col("seen") + worth
+        groups = groups.withColumn("worth", F.lit(_strength(groups)))
+        parents = groups.select(level, *[F.col(c).alias(f"all_{c}") for c in ("bad", "seen", "prior", "worth")])
+    weight = F.col("seen") + F.col("worth")
     return groups.select("host", "seen", mean.alias("bad_rate"), (
         mean - CAUTION * F.sqrt(mean * (1 - mean) / (weight + 1))).alias("bound"))
 
 
-def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, bad: Column | None = None) -> DataFrame:
     """Verdict on every page: page_id, host, path, rule and verdict.
 
-    Without a fitting rule, the host's reputation decides; its judged pages are
-    those of the host itself, bad where a rule blocks them. Null and malformed urls
+    Without a fitting rule, the host's reputation decides. It rests on the outcomes ``bad`` of all
+    pages (1, 0 or null: not judged), of which rules know nothing; without outcomes, pages that no
+    rule blocks are allowed. Null and malformed urls
     have an empty host and path and share one reputation. Repeated rows are judged
     each; other columns are ignored.
     """
     host, path = split_url("url")
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
-              .withColumn("fits", match_rule("host", "path", rules))
-              .withColumn("blocked", F.coalesce(F.col("fits.verdict") == "block", F.lit(False))))
-    hosts = host_reputation(judged.select("host", F.col("blocked").cast("long").alias("bad")))
+              .withColumn("fits", match_rule("host", "path", rules)))
+    outcome = F.lit(None) if bad is None else bad
+    hosts = host_reputation(pages.select(host.alias("host"), outcome.cast("long").alias("bad")))
     return judged.join(hosts, "host", "left").select(
         "page_id", "host", "path", F.col("fits.place").alias("rule"),
         F.coalesce("fits.verdict", F.when(F.col("bound") > BAD_RATE, "block").otherwise("allow"))
@@ -116,4 +133,4 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the url of every crawled page."""
     configure(spark)
-    return judge_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+    return judge_pages(spark.read.parquet(f"{folder}/pages.parquet"), bad=is_link_page("html"))
