@@ -27,7 +27,7 @@ EQUAL, DIFFERENT, SKIPPED = 2, -1, -1
 MIN_SCORE = 0.6
 MIN_WORDS = 3
 #: Share of an item's words that must be found among its seeds before a passage is aligned.
-SEEDS_ASKED = 0.1
+SEEDS_ASKED = 0.15
 #: So many items are held by every task at once; more take further passes over the documents.
 ITEMS_AT_ONCE = 20_000
 #: Bits of the table of word hashes that every task holds (2 MB, whatever the items' number).
