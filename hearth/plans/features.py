@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators.asof import asof_join
+from hearth.operators.ranking import ranked_within
 from hearth.plans.housing import (
     HOUSE_FEATURES, SALE_YEAR, SCORE_END, SCORE_START, TRAIN_END, TRAIN_START, Feeds, current_houses,
     date_feature_rows, house_feature_rows, scoring_rows, training_rows, valid_current_sales)
@@ -102,6 +104,45 @@ def publish_date_features(spark: SparkSession, folder: str, year: int = SALE_YEA
     return spark.table(publish_date_feature_table(spark, ws, feeds.vacations, year))
 
 
+def middle_values(rows: DataFrame, columns: tuple[str, ...], key: str) -> dict[str, float | None]:
+    """Each column's exact median over the values that are neither NULL nor NaN (None without any)."""
+    long = rows.select(key, F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+                                               for c in columns]))).where("NOT isnan(value) AND value IS NOT NULL")
+    half = (F.col("group_rows") + 1) / 2
+    middle = ranked_within(long, ["column"], ["value", key]).where(
+        F.col("position").isin(F.floor(half), F.ceil(half))).groupBy("column").agg(F.avg("value").alias("value"))
+    return dict.fromkeys(columns) | {r["column"]: r["value"] for r in middle.collect()}
+
+
+def fill_missing_house_features(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Publish the current houses' measures with their gaps filled.
+
+    A missing measure takes its newest known value of the same house, else the median of the
+    current houses. The last columns count the measures filled in either way.
+    """
+    feeds = Feeds(spark, folder)
+    ws = open_workspace(spark, "fill_missing_house_features", workspace)
+
+    def present(measure: str):
+        return F.when(~F.isnan(measure), F.col(measure))
+
+    houses = feeds.houses.groupBy("house_id").agg(
+        *[F.max_by(present(m), "updated_at").alias(m) for m in HOUSE_FEATURES],
+        *[F.max_by(present(m), F.when(present(m).isNotNull(), F.col("updated_at"))).alias(f"_known_{m}")
+          for m in HOUSE_FEATURES]).checkpoint(eager=True)
+    medians = middle_values(houses, HOUSE_FEATURES, "house_id")
+    known = {m: F.coalesce(m, f"_known_{m}") for m in HOUSE_FEATURES}
+    median = {m: F.lit(medians[m]).cast("double") for m in HOUSE_FEATURES}
+    from_history = [(F.col(m).isNull() & known[m].isNotNull()).cast("bigint") for m in HOUSE_FEATURES]
+    from_median = [(known[m].isNull() & median[m].isNotNull()).cast("bigint") for m in HOUSE_FEATURES]
+    filled = houses.select(
+        "house_id", *[F.coalesce(known[m], median[m]).alias(m) for m in HOUSE_FEATURES],
+        reduce(Column.__add__, from_history).alias("from_history"), reduce(Column.__add__, from_median).alias("from_median"))
+    name = f"{ws.features}.house_features_filled"
+    return create_feature_table(filled, name, ws.table_path(name), ["house_id"],
+                                "Current house measures with gaps filled from older versions and medians")
+
+
 def feature_frames(spark: SparkSession, feeds: Feeds) -> tuple[DataFrame, DataFrame]:
     """House and date feature rows as DataFrames, for jobs that need not publish them."""
     return (house_feature_rows(current_houses(feeds.houses)),
@@ -217,6 +258,20 @@ SELECT 'house_features' AS feature_table, n AS rows, newest.at AS newest_source_
 FROM newest, fed
 UNION ALL SELECT 'date_features', 365, NULL, NULL"""
 
+_PRESENT = "CAST({0} AS VARCHAR) NOT IN ('nan', '-nan')"
+
+FILL_MISSING_HOUSE_FEATURES_SQL = "WITH " + ref.CURRENT_HOUSES + ",\nknown AS (SELECT house_id, " + ", ".join(
+    f"arg_max({m}, updated_at) FILTER (WHERE {_PRESENT.format(m)}) AS {m}" for m in HOUSE_FEATURES) + """
+  FROM houses GROUP BY house_id),
+middle AS (SELECT """ + ", ".join(
+    f"median({m}) FILTER (WHERE {_PRESENT.format(m)}) AS {m}" for m in HOUSE_FEATURES) + """ FROM current_houses),
+measures AS (SELECT house_id, """ + ", ".join(
+    f"CASE WHEN {_PRESENT.format(m)} THEN {m} END AS {m}" for m in HOUSE_FEATURES) + """ FROM current_houses)
+SELECT h.house_id, """ + ", ".join(f"coalesce(h.{m}, k.{m}, m.{m}) AS {m}" for m in HOUSE_FEATURES) + ",\n" + " + ".join(
+    f"CAST(h.{m} IS NULL AND k.{m} IS NOT NULL AS BIGINT)" for m in HOUSE_FEATURES) + " AS from_history,\n" + " + ".join(
+    f"CAST(k.{m} IS NULL AND m.{m} IS NOT NULL AS BIGINT)" for m in HOUSE_FEATURES) + """ AS from_median
+FROM measures h JOIN known k USING (house_id) CROSS JOIN middle m"""
+
 TRAINING_SET_SQL = "WITH " + ref.TRAINING_ROWS + "\nSELECT * FROM training_rows"
 
 SCORING_SET_SQL = "WITH " + ref.CURRENT_SALES + ",\n" + ref.CURRENT_HOUSES + """

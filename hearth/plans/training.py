@@ -5,18 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.hashing import row_hash
 from hearth.ml.epochs import EpochStore
 from hearth.ml.network import Network
 from hearth.ml.predict import predict_column
 from hearth.ml.registry import ModelRegistry, load_model
 from hearth.ml.results import TRIALS_SCHEMA, ResultStore, new_run_id, now
 from hearth.ml.search import sample_space, tpe_propose, trials_from
-from hearth.ml.training import FitState, TrainConfig, fit, new_state, prepare_shards, run_wave
+from hearth.ml.training import FitState, ShardedData, TrainConfig, fit, new_state, prepare_shards, run_wave
+from hearth.operators.keys import add_surrogate_key
 from hearth.operators.scaling import Scaler, apply_scaler, fit_scaler
 from hearth.operators.splits import fit_count, flag_smallest, holdout_count
 from hearth.plans.features import open_workspace, training_set
@@ -25,7 +28,7 @@ from hearth.plans.housing import (
     valid_current_sales)
 from hearth.plans.prep import TEST_SEED, VALIDATION_SEED, complete_rows
 from hearth.plans.reports import with_house
-from hearth.plans.trials import best_trials
+from hearth.plans.trials import best_trials, trial_leaderboard
 from hearth.sources.catalog import Workspace, drop_database, list_tables
 from hearth.sources.snapshots import remove_written_snapshots
 
@@ -309,6 +312,61 @@ def tune_hyperparameters(spark: SparkSession, folder: str, max_evals: int = 30,
         "optimizer string, loss double, status string")
 
 
+@dataclass
+class FoldedShards:
+    """Packed rows for each fold; network ``n`` trains on fold ``n`` modulo their number."""
+
+    folds: list[ShardedData]
+
+    def for_trials(self, trials: Sequence[int]) -> DataFrame:
+        return reduce(DataFrame.union, [self.folds[t % len(self.folds)].for_trials([t]) for t in trials])
+
+    def release(self) -> None:
+        for fold in self.folds:
+            fold.release()
+
+
+def cross_validate_best_trials(spark: SparkSession, folder: str, experiment: str = "/shared/house_price/e00000000",
+                               top: int = 5, folds: int = 5, epochs: int = SEARCH_EPOCHS, seed: int = 0) -> DataFrame:
+    """Errors of a search's best settings on each fold of the training rows, next to those of the mean price.
+
+    The test rows take no part. All networks train side by side, each scaled by the rows of
+    its other folds.
+    """
+    feeds = Feeds(spark, folder)
+    trials = trial_leaderboard(spark, folder, top).where(F.col("experiment") == experiment).orderBy("rank").collect()
+    schema = "trial_id bigint, fold bigint, train_rows bigint, test_rows bigint, mse double, baseline_mse double"
+    train = prepare(raw_feature_rows(feeds), RAW_FEATURES).train().withColumn("_shuffled", row_hash(seed, "folds", KEY))
+    rows = add_surrogate_key(train, "_place", ["_shuffled", KEY]).withColumn(
+        "fold", F.col("_place") % folds).checkpoint(eager=True)
+    sizes = {r.fold: r for r in rows.groupBy("fold").agg(F.count("*").alias("n"), F.sum(LABEL).alias("total")).collect()}
+    count, total = sum(r.n for r in sizes.values()), sum(r.total for r in sizes.values())
+    if not trials or len(sizes) < folds:  # nothing to compare, or fewer rows than folds
+        return spark.createDataFrame([], schema)
+    means = F.array(*[F.lit((total - sizes[f].total) / (count - sizes[f].n)) for f in range(folds)])
+    baseline = {r.fold: r.mse for r in rows.groupBy("fold").agg(
+        F.avg(F.pow(F.col(LABEL) - means[F.col("fold")], F.lit(2))).alias("mse")).collect()}
+    scalers = [fit_scaler(rows.where(F.col("fold") != f), RAW_FEATURES) for f in range(folds)]
+    shards = FoldedShards([prepare_shards(
+        apply_scaler(rows, scaler).withColumn("_hold", F.col("fold") == f), KEY, RAW_FEATURES, LABEL, "_hold", seed)
+        for f, scaler in enumerate(scalers)])
+    states = {i * folds + f: new_state(
+        TrainConfig(hidden=(int(t.dense_l1), int(t.dense_l2)), optimizer=t.optimizer, learning_rate=t.learning_rate,
+                    epochs=epochs, patience=None, seed=seed + i), RAW_FEATURES, scaler.mean, scaler.scale)
+        for i, t in enumerate(trials) for f, scaler in enumerate(scalers)}
+    try:
+        run_wave(spark, shards, states, raise_errors=False)
+    finally:
+        shards.release()
+    report = []
+    for network, state in states.items():
+        i, f = divmod(network, folds)
+        mse = state.history[-1]["val_loss"]
+        report.append((trials[i].trial_id, f, count - sizes[f].n, sizes[f].n,
+                       mse if mse is not None and math.isfinite(mse) else None, baseline[f]))
+    return spark.createDataFrame(report, schema)
+
+
 def refit_and_register_best(spark: SparkSession, folder: str,
                             experiment: str = "/shared/house_price/e00000000",
                             epochs: int = 35) -> DataFrame:

@@ -132,11 +132,15 @@ class TableStore:
         newest = latest_per_key(stored.unionByName(rows), keys, order_by).select(*rows.columns)
         return self._replaced(table, touched, self._write(name, newest, bucket))
 
-    def added(self, tables: dict, name: str, rows: DataFrame, keys: Sequence[str]) -> dict:
-        """The table with ``rows`` added; nothing is written anew but buckets in many pieces."""
+    def added(self, tables: dict, name: str, rows: DataFrame, keys: Sequence[str], rewrite: bool = True) -> dict:
+        """The table with ``rows`` added; nothing is written anew but buckets in many pieces.
+
+        Without ``rewrite`` these stay as they are, too.
+        """
         table = tables.get(name, {"buckets": FIRST_BUCKETS, "large": False, "folders": {}})
-        scattered = {b for b, places in table["folders"].items() if len(places) >= BUCKET_FOLDERS or table["large"]}
-        if table["large"]:
+        scattered = {b for b, places in table["folders"].items()
+                     if rewrite and (len(places) >= BUCKET_FOLDERS or table["large"])}
+        if table["large"] and rewrite:
             table = table | {"buckets": 4 * table["buckets"]}
         if scattered:
             rows = self.read(name, rows.schema, tables, scattered).unionByName(rows)
