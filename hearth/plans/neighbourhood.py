@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,64 +16,81 @@ from hearth.sources.catalog import create_feature_table
 
 EARTH_KM = 6371.0
 PLACE = ("latitude", "longitude")
-
-
-def distance_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
-    """Great-circle distance between two points given in degrees."""
-    a, b = F.radians(lat), F.radians(other_lat)
-    turn = F.pow(F.sin((b - a) / 2), F.lit(2)) + F.cos(a) * F.cos(b) * F.pow(
-        F.sin((F.radians(other_lon) - F.radians(lon)) / 2), F.lit(2))
-    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(turn, F.lit(1.0))))
-
-
-def places_within(places: DataFrame, others: DataFrame, km: float) -> DataFrame:
-    """Each of ``places`` with each of ``others`` (near_latitude, near_longitude) within ``km``.
-
-    Points are dealt to cubes of edge ``km`` in space, so that only neighbouring cubes meet.
-    """
-    lat, lon = F.radians(PLACE[0]), F.radians(PLACE[1])
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    cubes = {axis: F.floor(at * EARTH_KM / km) for axis, at in axes.items()}
-    left, right = places.select(*PLACE, *[c.alias(a) for a, c in cubes.items()]), others.select(
-        *[F.col(p).alias(f"near_{p}") for p in PLACE], *[c.alias(a) for a, c in cubes.items()])
-    for axis in axes:
-        left = left.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
-    return left.join(right, list(axes)).where(
-        distance_km(*PLACE, *[f"near_{p}" for p in PLACE]) <= km).drop(*axes)
+AXES = ("x", "y", "z")
+#: So many distances are worked out at once.
+PAIRS = 1_000_000
+
+
+def in_space(lat: Column, lon: Column) -> dict[str, Column]:
+    """A point on the globe in kilometres from its centre."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return {"x": F.cos(lat) * F.cos(lon) * EARTH_KM, "y": F.cos(lat) * F.sin(lon) * EARTH_KM,
+            "z": F.sin(lat) * EARTH_KM}
+
+
+def nearby_totals(km: float):
+    """Answers the places and days of a cube and month from the changes in and around the cube."""
+    chord = 2 * EARTH_KM * np.sin(km / EARTH_KM / 2)  # the straight line between points that far apart
+
+    def places(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        _, first, place = np.unique(rows["latitude"].to_numpy() + 1j * rows["longitude"].to_numpy(),
+                                    return_index=True, return_inverse=True)
+        return rows[list(AXES)].to_numpy()[first], place
+
+    def answer(asked: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
+        points, place = places(asked)
+        sources, source = places(changes)
+        known = np.zeros((len(sources), 2, 32))
+        known[source, 0, changes["day"]], known[source, 1, changes["day"]] = changes["n"], changes["total"]
+        known = known.cumsum(axis=2).reshape(len(sources), 64)
+        sums = np.zeros((len(points), 64))
+        size = max(1, PAIRS // max(1, len(sources)))
+        for i in range(0, len(points), size):
+            apart = sum((points[i:i + size, None, axis] - sources[None, :, axis]) ** 2 for axis in range(3))
+            sums[i:i + size] = (apart <= chord * chord).astype(float) @ known
+        day = asked["day"].to_numpy()
+        return asked[[*PLACE, "sale_date"]].assign(
+            comparables=sums[place, day].round().astype("int64"), total=sums[place, 32 + day])
+    return answer
 
 
 def local_prices(sales: DataFrame, asked: Column, days: int, km: float) -> DataFrame:
     """Number and mean price of the known sales around each place and day that is ``asked``.
 
     A sale counts from the day after it took place and was recorded until ``days`` after
-    it. It is therefore two changes of a running total, and changes are summed by place
-    and day before places meet: the work grows with places and days, not with pairs of
-    sales. ``sales`` has latitude, longitude, sale_date, recorded_at and price.
+    it. It is therefore two changes of a running total, which starts anew each month.
+    Changes are summed by place and day, and dealt with their month to the cubes in space
+    that they can reach. There, places meet as arrays of days, so that what is shuffled
+    grows with the changes and not with pairs of places. ``sales`` has latitude,
+    longitude, sale_date, recorded_at and price.
     """
     begin = F.date_add(F.greatest("sale_date", F.to_date("recorded_at")), 1)
     end = F.date_add("sale_date", days + 1)
     one = F.lit(1).cast("bigint")
-    changes = (sales.where(begin < end).select(*PLACE, F.inline(F.array(
-        F.struct(begin.alias("day"), one.alias("n"), F.col("price").alias("total")),
-        F.struct(end.alias("day"), (-one).alias("n"), (-F.col("price")).alias("total")))))
-        .groupBy(*PLACE, "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        .checkpoint(eager=True))
-    questions = sales.where(asked).select(*PLACE, F.col("sale_date").alias("day")).distinct()
-    near = places_within(questions.select(*PLACE).distinct(), changes.select(*PLACE).distinct(), km)
-    heard = (near.join(changes.withColumnsRenamed({p: f"near_{p}" for p in PLACE}),
-                       [f"near_{p}" for p in PLACE])
-             .select(*PLACE, "day", "n", "total", F.lit(False).alias("asked")))
-    asked_days = questions.select("*", F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("total"),
-                                  F.lit(True).alias("asked"))
-    daily = heard.unionByName(asked_days).groupBy(*PLACE, "day").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("asked").alias("asked"))
-    # One row per place and day: a place has at most as many rows as the feed has days.
-    running = "over (partition by latitude, longitude order by day)"
-    return (daily.select(*PLACE, F.col("day").alias("sale_date"), "asked",
-                         F.expr(f"sum(n) {running}").alias("comparables"),
-                         F.expr(f"sum(total) {running}").alias("total"))
-            .where("asked").select(*PLACE, "sale_date", "comparables", F.when(
-                F.col("comparables") > 0, F.col("total") / F.col("comparables")).alias("local_price")))
+    months = F.sequence(F.trunc(begin, "month"), F.date_sub(end, 1), F.expr("INTERVAL 1 MONTH"))
+    changes = (sales.where(begin < end)
+               .select(*PLACE, "price", begin.alias("begin"), end.alias("end"), F.explode(months).alias("month"))
+               .select(*PLACE, "month", F.inline(F.array(
+                   F.struct(F.greatest("begin", "month").alias("date"), one.alias("n"), F.col("price").alias("total")),
+                   F.struct(F.col("end").alias("date"), (-one).alias("n"), (-F.col("price")).alias("total")))))
+               .where(F.col("date") < F.add_months("month", 1))
+               .groupBy(*PLACE, "month", F.dayofmonth("date").alias("day"))
+               .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    at = in_space(*map(F.col, PLACE))
+    edge, reach = 3 * km, km + 1e-6  # a little more than km, for rounding
+    questions = sales.where(asked).select(*PLACE, "sale_date").distinct().select(
+        *[F.col(c).alias(c) for c in PLACE], "sale_date", F.trunc("sale_date", "month").alias("month"), F.dayofmonth("sale_date").alias("day")).withColumns(
+            at | {f"cube_{a}": F.floor(c / edge) for a, c in at.items()})
+    cube = ["month", *[f"cube_{a}" for a in AXES]]
+    changes = changes.withColumns(at)
+    for a in AXES:
+        changes = changes.withColumn(f"cube_{a}", F.explode(F.array_distinct(F.array(
+            F.floor((F.col(a) - reach) / edge), F.floor((F.col(a) + reach) / edge)))))
+    near = changes.join(questions.select(*cube).distinct(), cube, "left_semi")
+    answers = questions.groupBy(*cube).cogroup(near.groupBy(*cube)).applyInPandas(
+        nearby_totals(km), "latitude double, longitude double, sale_date date, comparables bigint, total double")
+    return answers.select(*PLACE, "sale_date", "comparables", F.when(
+        F.col("comparables") > 0, F.col("total") / F.col("comparables")).alias("local_price"))
 
 
 def local_price_feature(spark: SparkSession, folder: str, year: int = SALE_YEAR, days: int = 90,

@@ -77,3 +77,31 @@ def test_newest_row_needs_no_sort(spark, sf01):
 def test_model_runs_once_per_row(spark, sf01):
     for job in (models.observed_vs_predicted, models.top_residuals, models.prediction_error_by_segment):
         assert plan_of(job(spark, sf01)).split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
+
+
+def test_nearby_sales_meet_without_a_row_for_each_pair_of_places(spark):
+    import datetime as dt
+    import math
+    import numpy as np
+    from pyspark.sql import functions as F
+    from hearth.plans.neighbourhood import local_prices
+    # Made-up sales around a point where cubes meet.
+    rng = np.random.default_rng(0)
+    day = dt.date(2021, 1, 20)
+    rows = [(float(a), float(b), day + dt.timedelta(int(d)), dt.datetime.combine(day, dt.time(12)) + dt.timedelta(int(d + e)), float(p))
+            for a, b, d, e, p in zip(rng.normal(34, 0.1, 80), rng.normal(-118, 0.1, 80), rng.integers(0, 150, 80),
+                                     rng.integers(0, 9, 80), rng.integers(1, 9, 80))]
+    sales = spark.createDataFrame(rows, "latitude double, longitude double, sale_date date, recorded_at timestamp, price double")
+    prices = local_prices(sales, F.lit(True), 90, 10.0)
+    assert "Inner" not in plan_of(prices)
+
+    def near(a, b):
+        (p, q), (r, s) = [map(math.radians, row[:2]) for row in (a, b)]
+        turn = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(turn)) <= 10
+    got = {(r.latitude, r.longitude, r.sale_date): r for r in prices.collect()}
+    for a in rows:
+        known = [b[4] for b in rows if near(a, b) and 1 <= (a[2] - b[2]).days <= 90 and b[3].date() < a[2]]
+        r = got[a[:3]]
+        assert r.comparables == len(known)
+        assert r.local_price is None if not known else math.isclose(r.local_price, sum(known) / len(known))
