@@ -78,3 +78,21 @@ def test_training_reduces_loss_on_a_linear_target():
         net, loss = train_epoch(net, opt, x, y, 32, np.random.default_rng(epoch))
         first = first if first is not None else loss
     assert loss < first / 10
+
+
+def test_shards_trained_together_equal_shards_trained_alone():
+    from hearth.ml.network import train_shards
+    rng = np.random.default_rng(0)
+    shards = [(x, x[:, 0] - np.abs(x[:, 1])) for x in (rng.normal(size=(n, 2)) for n in (70, 5, 200, 64))]
+    net = Network.init(("a", "b"), (5, 4), seed=0)
+    for name in ("Adam", "Adadelta"):
+        start = Optimizer.create(name, 0.01, net.size)
+        params, opts, losses = train_shards(net, start, shards, 32, [np.random.default_rng(i) for i in range(4)])
+        for i, (x, y) in enumerate(shards):
+            order, alone, opt, total = np.random.default_rng(i).permutation(len(y)), net.flat(), Optimizer.create(
+                name, 0.01, net.size), 0.0
+            for rows in np.split(order, range(32, len(y), 32)):
+                loss, grad = net.with_flat(alone).loss_and_grad(x[rows], y[rows])
+                alone, total = opt.update(alone, grad), total + loss
+            assert np.allclose(params[i], alone, atol=1e-12) and math.isclose(losses[i], total)
+            assert np.allclose(opts[i].state(), opt.state(), atol=1e-12)

@@ -105,3 +105,13 @@ def test_nearby_sales_meet_without_a_row_for_each_pair_of_places(spark):
         r = got[a[:3]]
         assert r.comparables == len(known)
         assert r.local_price is None if not known else math.isclose(r.local_price, sum(known) / len(known))
+
+
+def test_many_shards_share_tasks(spark):
+    from hearth.ml.training import prepare_shards
+    df = spark.range(1200).selectExpr("id AS k", "CAST(id AS DOUBLE) AS a", "CAST(id AS DOUBLE) AS y")
+    data = prepare_shards(df, "k", ["a"], "y", None, rows_per_shard=10)
+    assert data.shards == 120
+    assert data.for_trials([0]).rdd.getNumPartitions() == 10
+    assert data.for_trials(range(30)).rdd.getNumPartitions() == 80
+    data.release()
