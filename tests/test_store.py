@@ -97,3 +97,17 @@ def test_a_small_delivery_leaves_other_files_untouched(spark, sf001, tmp_path, h
     assert after.where("updated_at > '2029-01-01'").count() == feed.select("house_id").distinct().count()
     assert len(before) == stores.FIRST_BUCKETS
     assert len(before & set(after.inputFiles())) >= stores.FIRST_BUCKETS - houses
+
+
+def test_merged_rows_move_once(spark, tmp_path, monkeypatch):
+    plans, write = [], TableStore._write
+
+    def noted(self, name, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, name, rows)
+    monkeypatch.setattr(TableStore, "_write", noted)
+    store = TableStore(spark, str(tmp_path))
+    merge(store, [(1, t(5), 5.0), (2, t(1), 1.0)])
+    merge(store, [(1, t(6), 3.0)])
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    assert table(store) == [(1, t(6), 3.0), (2, t(1), 1.0)]
