@@ -96,3 +96,28 @@ def test_shards_trained_together_equal_shards_trained_alone():
                 alone, total = opt.update(alone, grad), total + loss
             assert np.allclose(params[i], alone, atol=1e-12) and math.isclose(losses[i], total)
             assert np.allclose(opts[i].state(), opt.state(), atol=1e-12)
+
+
+def test_adam_step_in_place_takes_no_further_memory():
+    import tracemalloc
+    size = 100_000
+    opt = Optimizer.create("Adam", 0.01, size)
+    params, grad, scratch = np.zeros(size), np.ones(size), np.empty(size)
+    expected = Optimizer.create("Adam", 0.01, size).update(params, grad)
+    tracemalloc.start()
+    opt.update_inplace(params, grad, scratch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < params.nbytes / 10 and np.allclose(params, expected, atol=1e-15)
+
+
+def test_short_last_batch_beside_a_full_one():
+    from hearth.ml.network import train_shards
+    rng = np.random.default_rng(0)
+    shards = [(x, x[:, 0]) for x in (rng.normal(size=(n, 2)) for n in (40, 64))]
+    net = Network.init(("a", "b"), (5, 4), seed=0)
+    start = Optimizer.create("Adam", 0.01, net.size)
+    together, _, losses = train_shards(net, start, shards, 32, [np.random.default_rng(i) for i in range(2)])
+    for i, shard in enumerate(shards):
+        alone, _, loss = train_shards(net, start, [shard], 32, [np.random.default_rng(i)])
+        assert np.allclose(together[i], alone[0], atol=1e-12) and math.isclose(losses[i], loss[0])
