@@ -111,3 +111,16 @@ def test_merged_rows_move_once(spark, tmp_path, monkeypatch):
     merge(store, [(1, t(6), 3.0)])
     assert [plan.count("Exchange") for plan in plans] == [1, 1]
     assert table(store) == [(1, t(6), 3.0), (2, t(1), 1.0)]
+
+
+def test_rows_added_under_one_key_are_written_by_several_tasks(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 200_000, 1, 4).selectExpr("1L AS k", "TIMESTAMP'2021-01-01' AS at", "rand(0) AS v")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        store.change(lambda tables: {"t": store.added(tables, "t", rows, ["k"])})
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    stored = store.read("t", rows.schema)
+    assert len(stored.inputFiles()) > 1 and stored.count() == 200_000
