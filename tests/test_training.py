@@ -144,3 +144,12 @@ def test_raising_trial_spares_the_others(spark, monkeypatch):
     assert not math.isfinite(lone[1].history[-1]["val_loss"])
     with pytest.raises(PythonException):
         run_wave(spark, data, {1: new_state(states[1].config, ["a", "b"])})
+
+
+def test_rows_to_fit_are_packed_before_those_to_score(spark):
+    from hearth.ml.training import prepare_shards
+    df = planted(spark, 400, 3)
+    data = prepare_shards(df, "k", ["a", "b"], "y", "hold", rows_per_shard=200)
+    fitted = [y for r in data.rows.collect() for y in np.frombuffer(r.y)[:r.fit]]
+    data.release()
+    assert sorted(fitted) == sorted(r.y for r in df.where("NOT hold").collect())
