@@ -104,3 +104,16 @@ def test_backtest_uses_only_what_was_known(spark, sf01):
         assert (r.train_rows, r.test_rows) == (len(known), len(tested))
         assert math.isclose(r.baseline_mse, sum((p - mean) ** 2 for p in tested) / len(tested), rel_tol=1e-9)
         assert r.mse < r.baseline_mse
+
+
+def test_backtest_trains_two_months_side_by_side(spark, sf001, monkeypatch):
+    import threading
+    from hearth.ml.training import new_state
+    both = threading.Barrier(2, timeout=120)
+
+    def met(spark, prepared, config):
+        both.wait()  # fails unless another month gets here as well
+        return new_state(config, prepared.features, prepared.scaler.mean, prepared.scaler.scale)
+    monkeypatch.setattr(cycle, "run_fit", met)
+    got = cycle.walk_forward_backtest(spark, sf001).collect()
+    assert [r.month.month for r in got] == list(range(7, 13)) and all(r.mse is not None for r in got)
