@@ -153,3 +153,23 @@ def test_rows_to_fit_are_packed_before_those_to_score(spark):
     fitted = [y for r in data.rows.collect() for y in np.frombuffer(r.y)[:r.fit]]
     data.release()
     assert sorted(fitted) == sorted(r.y for r in df.where("NOT hold").collect())
+
+
+def test_tasks_grow_beyond_a_number_of_them(spark):
+    from hearth.ml.training import prepare_shards, task_count
+    df = spark.range(3000).selectExpr("id AS k", "CAST(id AS DOUBLE) AS a", "CAST(id AS DOUBLE) AS y")
+    data = prepare_shards(df, "k", ["a"], "y", None, rows_per_shard=10)
+    assert data.shards == 300 and data.for_trials([0]).rdd.getNumPartitions() == 24
+    packed = [y for r in data.rows.collect() for y in np.frombuffer(r.y)]
+    data.release()
+    assert sorted(packed) == list(range(3000))
+    assert [task_count(n) for n in (1, 5, 120, 768, 769, 2700)] == [1, 4, 10, 24, 48, 96]
+
+
+def test_rows_are_split_in_one_scan(spark):
+    from hearth.plans.training import prepare
+    rows = spark.range(0, 300, 1, 3).selectExpr("id AS sale_id", "CAST(id AS DOUBLE) AS a", "CAST(id AS DOUBLE) AS price")
+    split = prepare(rows, ["a"]).rows
+    assert split.rdd.getNumPartitions() == 3
+    counts = {(r["split"], r._val): r["count"] for r in split.groupBy("split", "_val").count().collect()}
+    assert counts == {("test", False): 60, ("train", False): 192, ("train", True): 48}
